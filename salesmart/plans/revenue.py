@@ -47,22 +47,50 @@ def _written_rows(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
+def _year_of(date_id):
+    return (date_id / 10000).cast("int")
+
+
 def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode: str = "replace",
-                     now: dt.datetime | None = None) -> DataFrame:
+                     now: dt.datetime | None = None, replace_range: tuple[int, int] | None = None) -> DataFrame:
     """Check and load (DateId, TotalRevenue) rows into the daily mart.
 
     Nulls, duplicate days and widths are checked before anything is written.
-    Ids continue after the mart's largest id in DateId order. ``replace``
-    swaps in the days present; ``append`` adds rows, so a rerun duplicates.
-    Returns the loaded rows (read from their checkpoint).
+    New rows get ids after the mart's largest id, in DateId order.
+
+    The mart is stored partitioned by Year (a year holds at most 366 rows),
+    so reading it never lists thousands of one-row folders. ``replace``
+    rewrites each touched year from its kept rows plus the new ones: the
+    days present in ``rows`` - and, with ``replace_range`` = (first, end)
+    DateIds, every day in that range - are replaced, other days keep their
+    rows, ids and stamps. The new content is checkpointed before the write,
+    so the swap never reads the files it replaces. ``append`` adds rows, so
+    a rerun duplicates its days. Returns the new rows.
     """
-    start = max_id(spark, mart_path, schemas.DAILY_FACT)
+    start = max_id(spark, mart_path, schemas.DAILY_FACT_STORED)
     ided = assign_ids(rows.select("DateId", "TotalRevenue"), ["DateId"], start=start)
-    load = ided.withColumn("InsertDate", load_time(now)).select(*[f.name for f in schemas.DAILY_FACT.fields])
-    check_before_load(load, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"],
+    new = ided.withColumn("InsertDate", load_time(now)).select(*[f.name for f in schemas.DAILY_FACT.fields])
+    check_before_load(new, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"],
                       key="DateId" if mode == "replace" else "Id")
-    fact_load(load, mart_path, ["DateId"], mode)
-    return load
+    if mode == "append":
+        fact_load(new.withColumn("Year", _year_of(F.col("DateId"))), mart_path, ["Year"], "append")
+        return new
+    # Touched years: at most one per year of data.
+    years = {r[0] for r in new.select(_year_of(F.col("DateId"))).distinct().collect()}
+    if replace_range is not None:
+        years |= set(range(replace_range[0] // 10000, (replace_range[1] - 1) // 10000 + 1))
+    if not years:
+        return new
+    existing = read_or_empty(spark, mart_path, schemas.DAILY_FACT_STORED).where(F.col("Year").isin(sorted(years)))
+    keep = existing.drop("Year").join(new.select("DateId"), "DateId", "left_anti")
+    if replace_range is not None:
+        keep = keep.where((F.col("DateId") < replace_range[0]) | (F.col("DateId") >= replace_range[1]))
+    content = (keep.select(*[f.name for f in schemas.DAILY_FACT.fields]).unionByName(new)
+               .withColumn("Year", _year_of(F.col("DateId"))).checkpoint(eager=True))
+    fact_load(content, mart_path, ["Year"], "replace")
+    written = {r[0] for r in content.select("Year").distinct().collect()}
+    clear_periods(spark, mart_path, schemas.DAILY_FACT_STORED, ["Year"], [(y,) for y in sorted(years - written)])
+    return new
 
 
 def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse: Warehouse,
@@ -149,19 +177,14 @@ def order_revenue_backfill(spark: SparkSession, headers: DataFrame, start, end,
     """
     start, end = to_date_value(start), to_date_value(end)
     daily = revenue_by_day(headers, start, end).select("DateId", "TotalRevenue")
-    loaded = load_daily_facts(spark, daily, mart_path, "replace", now)
-    lo, hi = _day_key(start), _day_key(end)
-    existing = (read_or_empty(spark, mart_path, schemas.DAILY_FACT)
-                .where((F.col("DateId") >= lo) & (F.col("DateId") < hi))
-                .select("DateId").distinct())
-    # Days in range with mart rows but no orders now; at most one per day of the range.
-    stale = existing.join(loaded.select("DateId"), "DateId", "left_anti").collect()
-    clear_periods(spark, mart_path, schemas.DAILY_FACT, ["DateId"], [(r["DateId"],) for r in stale])
-    return loaded
+    return load_daily_facts(spark, daily, mart_path, "replace", now,
+                            replace_range=(_day_key(start), _day_key(end)))
 
 
 def read_daily_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    return read_or_empty(spark, mart_path, schemas.DAILY_FACT)
+    """The daily mart's rows: Id, DateId, TotalRevenue, InsertDate."""
+    return read_or_empty(spark, mart_path, schemas.DAILY_FACT_STORED).select(
+        *[f.name for f in schemas.DAILY_FACT.fields])
 
 
 def first_match(df: DataFrame, key: str, value: str) -> DataFrame:
