@@ -1,0 +1 @@
+SELECT SalesOrderID, ProductID, OrderQty, LineTotal FROM order_details

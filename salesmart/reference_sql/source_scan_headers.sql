@@ -1,0 +1 @@
+SELECT SalesOrderID, OrderDate, SubTotal, TaxAmt, Freight FROM order_headers

@@ -1,0 +1 @@
+SELECT ProductID, Name FROM products
