@@ -22,13 +22,21 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the
 
 
 def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 0,
-               id_column: str = "Id", partitions: int | None = None) -> DataFrame:
+               id_column: str = "Id", partitions: int | None = None, bounded: bool = False) -> DataFrame:
     """Add ``id_column`` = ``start`` + the row's rank in ``order_by`` order.
 
     Ids are unique, without gaps, and rise with the ordering columns, which
     should form a unique key. ``start`` is the target table's largest id
     (0 for an empty table).
+
+    ``bounded`` is for inputs whose size is fixed by construction whatever
+    the data volume - one row per day of a range, the few events of one
+    run: they are ranked by one ``row_number`` window in a single task,
+    without the sampling and checkpoint passes of the distributed path.
     """
+    if bounded:
+        w = Window.orderBy(*order_by)
+        return df.withColumn(id_column, (F.lit(int(start)) + F.row_number().over(w)).cast("bigint"))
     spark = df.sparkSession
     shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

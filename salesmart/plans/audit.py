@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import PySparkException
 
 from salesmart import schemas
@@ -27,6 +28,13 @@ from salesmart.operators.ids import assign_ids
 from salesmart.operators.quality import any_of
 from salesmart.operators.update import load_time
 from salesmart.sinks.tables import max_id, stage_append
+from salesmart.sources.tables import literal_rows
+
+EVENT_ROW = T.StructType(
+    [T.StructField("Seq", T.IntegerType())]
+    + [T.StructField(n, T.StringType()) for n in
+       ["RunId", "ServerName", "ProcessName", "ExecutingUser", "LogType", "Message"]]
+    + [T.StructField("EventTime", T.TimestampNTZType())])
 
 REQUIRED_EVENT_FIELDS = ["RunId", "ServerName", "ProcessName", "ExecutingUser", "LogType", "Message"]
 
@@ -50,7 +58,7 @@ def log_run_context(events: DataFrame, fallback_process: str = msg.DAILY_PROCESS
 
 
 def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = ("RunId",),
-                   now: dt.datetime | None = None) -> dict[str, int]:
+                   now: dt.datetime | None = None, bounded: bool = False) -> dict[str, int]:
     """Append logger calls to the log table at ``log_path``.
 
     Rows identical in every column are repeat deliveries and are written
@@ -58,7 +66,8 @@ def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = (
     LogType or Message is rejected and counted, never written. Names are cut
     to 50 characters, the message gets its type prefix and is cut to 4000.
     Ids continue after the log's largest id without gaps, in ``order_by``
-    order. Returns the written and rejected counts.
+    order. ``bounded`` marks a small input of fixed size (one run's events).
+    Returns the written and rejected counts.
     """
     spark = events.sparkSession
     rejected = any_of([F.col(c).isNull() for c in REQUIRED_EVENT_FIELDS])
@@ -78,7 +87,7 @@ def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = (
         msg.prefixed_message(F.col("LogType"), F.col("Message")).alias("Message"),
     )
     start = max_id(spark, log_path, schemas.ETL_LOG)
-    rows = assign_ids(valid, list(order_by), start=start).withColumn("InsertDate", load_time(now))
+    rows = assign_ids(valid, list(order_by), start=start, bounded=bounded).withColumn("InsertDate", load_time(now))
     written = rows.select(*[f.name for f in schemas.ETL_LOG.fields])
     stage_append(written, log_path)
     stats = seen.get
@@ -120,13 +129,9 @@ class AuditTrail:
             (seq, self.run_id, self.server_name, self.process_name, self.executing_user, t, m, at)
             for seq, t, m, at in self.events
         ]
-        df = self.spark.createDataFrame(
-            rows,
-            "Seq int, RunId string, ServerName string, ProcessName string, "
-            "ExecutingUser string, LogType string, Message string, EventTime timestamp_ntz",
-        )
+        df = literal_rows(self.spark, rows, EVENT_ROW)
         self.events = []
-        return log_etl_events(df, self.log_path, order_by=("Seq",))
+        return log_etl_events(df, self.log_path, order_by=("Seq",), bounded=True)
 
     def run(self, steps: Callable[["AuditTrail"], object]):
         """Run ``steps(self)``; on failure log the first error once, then raise it."""

@@ -52,45 +52,54 @@ def _year_of(date_id):
 
 
 def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode: str = "replace",
-                     now: dt.datetime | None = None, replace_range: tuple[int, int] | None = None) -> DataFrame:
-    """Check and load (DateId, TotalRevenue) rows into the daily mart.
+                     now: dt.datetime | None = None, replace_range: tuple[int, int] | None = None) -> int:
+    """Check and load (DateId, TotalRevenue) rows into the daily mart; return the rows loaded.
 
     Nulls, duplicate days and widths are checked before anything is written.
-    New rows get ids after the mart's largest id, in DateId order.
+    New rows get ids after the mart's largest id, in DateId order. The daily
+    fact has one row per day whatever the order volume, so its rows are
+    ranked in one task and the whole mart is small enough to read in full.
 
     The mart is stored partitioned by Year (a year holds at most 366 rows),
     so reading it never lists thousands of one-row folders. ``replace``
     rewrites each touched year from its kept rows plus the new ones: the
     days present in ``rows`` - and, with ``replace_range`` = (first, end)
-    DateIds, every day in that range - are replaced, other days keep their
-    rows, ids and stamps. The new content is checkpointed before the write,
-    so the swap never reads the files it replaces. ``append`` adds rows, so
-    a rerun duplicates its days. Returns the new rows.
+    DateIds, every day in that range - are replaced; other days keep their
+    rows, ids and stamps; a year left with no rows is emptied. The new
+    content is checkpointed before the write, so the swap never reads the
+    files it replaces. ``append`` adds rows, so a rerun duplicates its days.
     """
-    start = max_id(spark, mart_path, schemas.DAILY_FACT_STORED)
-    ided = assign_ids(rows.select("DateId", "TotalRevenue"), ["DateId"], start=start)
-    new = ided.withColumn("InsertDate", load_time(now)).select(*[f.name for f in schemas.DAILY_FACT.fields])
-    check_before_load(new, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"],
-                      key="DateId" if mode == "replace" else "Id")
+    existing = read_or_empty(spark, mart_path, schemas.DAILY_FACT_STORED)
+    start = int(existing.agg(F.max("Id")).first()[0] or 0)
+    new = (assign_ids(rows.select("DateId", "TotalRevenue"), ["DateId"], start=start, bounded=True)
+           .withColumn("InsertDate", load_time(now))
+           .withColumn("Year", _year_of(F.col("DateId"))))
     if mode == "append":
-        fact_load(new.withColumn("Year", _year_of(F.col("DateId"))), mart_path, ["Year"], "append")
-        return new
-    # Touched years: at most one per year of data.
-    years = {r[0] for r in new.select(_year_of(F.col("DateId"))).distinct().collect()}
+        content = new.checkpoint(eager=True)
+        loaded = check_before_load(content, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"], key="Id")
+        fact_load(content, mart_path, ["Year"], "append")
+        return loaded["rows"]
+    replaced = F.col("_new").isNotNull()
     if replace_range is not None:
-        years |= set(range(replace_range[0] // 10000, (replace_range[1] - 1) // 10000 + 1))
-    if not years:
-        return new
-    existing = read_or_empty(spark, mart_path, schemas.DAILY_FACT_STORED).where(F.col("Year").isin(sorted(years)))
-    keep = existing.drop("Year").join(new.select("DateId"), "DateId", "left_anti")
-    if replace_range is not None:
-        keep = keep.where((F.col("DateId") < replace_range[0]) | (F.col("DateId") >= replace_range[1]))
-    content = (keep.select(*[f.name for f in schemas.DAILY_FACT.fields]).unionByName(new)
-               .withColumn("Year", _year_of(F.col("DateId"))).checkpoint(eager=True))
-    fact_load(content, mart_path, ["Year"], "replace")
-    written = {r[0] for r in content.select("Year").distinct().collect()}
-    clear_periods(spark, mart_path, schemas.DAILY_FACT_STORED, ["Year"], [(y,) for y in sorted(years - written)])
-    return new
+        replaced = replaced | ((F.col("DateId") >= replace_range[0]) & (F.col("DateId") < replace_range[1]))
+    flagged = (existing.join(new.select("DateId", F.lit(True).alias("_new")), "DateId", "left")
+               .withColumn("_replaced", replaced).drop("_new"))
+    touched = new.select("Year").unionByName(flagged.where("_replaced").select("Year")).distinct()
+    content = (
+        flagged.where(~F.col("_replaced")).drop("_replaced")
+        .withColumn("_is_new", F.lit(False))
+        .unionByName(new.withColumn("_is_new", F.lit(True)))
+        .join(touched.withColumn("_touched", F.lit(True)), "Year", "right")
+        .checkpoint(eager=True)
+    )
+    fresh = content.where("_is_new")
+    loaded = check_before_load(fresh, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"], key="DateId")
+    rows_by_year = {r["Year"]: r["n"] for r in
+                    content.groupBy("Year").agg(F.count("DateId").alias("n")).collect()}
+    fact_load(content.where(F.col("DateId").isNotNull()).drop("_is_new", "_touched"), mart_path, ["Year"], "replace")
+    clear_periods(spark, mart_path, schemas.DAILY_FACT_STORED, ["Year"],
+                  [(y,) for y, n in sorted(rows_by_year.items()) if n == 0])
+    return loaded["rows"]
 
 
 def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse: Warehouse,
@@ -139,8 +148,7 @@ def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse:
 
         t.info(msg.step_start_message("load"))
         staged_t = read_or_empty(spark, warehouse.daily_transform, schemas.DAILY_FACT)
-        loaded = load_daily_facts(spark, staged_t, warehouse.daily_fact, mode, now)
-        counts["load"] = loaded.count()
+        counts["load"] = load_daily_facts(spark, staged_t, warehouse.daily_fact, mode, now)
         t.success(f"Finished load step. {counts['load']} rows moved into load table.")
         return counts
 
@@ -173,7 +181,7 @@ def order_revenue_backfill(spark: SparkSession, headers: DataFrame, start, end,
     Each day with orders replaces its mart row; days in range that have no
     orders are left without a mart row, whatever an earlier or interrupted
     run left there. Rerunning after an interruption therefore repairs every
-    partly written day. Returns the loaded rows.
+    partly written day. Returns the number of days loaded.
     """
     start, end = to_date_value(start), to_date_value(end)
     daily = revenue_by_day(headers, start, end).select("DateId", "TotalRevenue")
@@ -227,7 +235,7 @@ def merge_new_orders(spark: SparkSession, mart_path: str, new_headers: DataFrame
 
     Every day touched by a new record is recomputed from all records (orders
     counted once, so a repeat delivered again adds nothing) and replaces its
-    mart row; other days keep theirs. Returns the rewritten rows.
+    mart row; other days keep theirs. Returns the number of days rewritten.
     """
     touched = (new_headers.where(F.col("OrderDate").isNotNull())
                .select(order_day(F.col("OrderDate")).alias("Day")).distinct())

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.sources.tables import literal_rows
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
@@ -29,7 +31,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path`` with the declared schema, or no rows if it does not exist."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, [], schema)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
@@ -77,7 +79,7 @@ def clear_periods(spark: SparkSession, path: str, schema: T.StructType,
     of periods cleared.
     """
     data_schema = T.StructType([f for f in schema.fields if f.name not in period_columns])
-    empty = spark.createDataFrame([], data_schema)
+    empty = literal_rows(spark, [], data_schema)
     cleared = 0
     for values in periods:
         sub = "/".join(f"{c}={v}" for c, v in zip(period_columns, values))

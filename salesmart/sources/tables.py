@@ -7,12 +7,34 @@ filters on them are pushed into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small DataFrame of driver-side values, built from literals in the JVM.
+
+    Used for the handful of rows a job makes itself (a run's audit events,
+    an empty table). Unlike ``createDataFrame`` it needs no Python worker.
+    """
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[_literal(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def _literal(value):
+    # Dates and times go in as ISO text, so no time zone ever shifts them.
+    if isinstance(value, (dt.date, dt.datetime)):
+        return F.lit(value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat())
+    return F.lit(value)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
