@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
@@ -229,3 +229,47 @@ def revenue_total(headers: DataFrame, start, end) -> DataFrame:
         F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue"))
 
 
+
+
+def daily_revenue_month_to_date(headers: DataFrame) -> DataFrame:
+    """Daily revenue with the month's running total up to and including each day.
+
+    The window is partitioned by month and holds at most 31 daily rows.
+    """
+    daily = revenue_by_day(headers)
+    w = (Window.partitionBy(F.year("Day"), F.month("Day")).orderBy("Day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select(
+        "DateId", F.col("Day").alias("Date"), "TotalRevenue",
+        F.sum("TotalRevenue").over(w).cast("decimal(19,4)").alias("MonthToDateRevenue"),
+    )
+
+
+def product_month_over_month(product_totals: DataFrame) -> DataFrame:
+    """Each product-month's line revenue beside the same product's revenue in
+    the calendar month before (null when it sold nothing then) and the change.
+
+    The previous month is found by an equi-join on (ProductId, month number),
+    one row per product and month on each side, so no key is hot.
+    """
+    t = product_totals.select("Year", "Month", "ProductId", "ProductName", "TotalRevenue",
+                              (F.col("Year") * 12 + F.col("Month") - 1).alias("_m"))
+    prev = t.select("ProductId", (F.col("_m") + 1).alias("_m"), F.col("TotalRevenue").alias("PreviousRevenue"))
+    return t.join(prev, ["ProductId", "_m"], "left").select(
+        "Year", "Month", "ProductId", "ProductName", "TotalRevenue", "PreviousRevenue",
+        (F.col("TotalRevenue") - F.col("PreviousRevenue")).cast("decimal(38,6)").alias("Change"),
+    )
+
+
+def etl_run_durations(events: DataFrame) -> DataFrame:
+    """Per process and outcome: runs, and average and longest run time in seconds
+    from first to last event."""
+    from salesmart.plans.audit import etl_run_summary
+    runs = etl_run_summary(events).withColumn(
+        "_secs", F.unix_micros(F.col("LastEventTime").cast("timestamp"))
+        - F.unix_micros(F.col("FirstEventTime").cast("timestamp")))
+    return runs.groupBy("ProcessName", "Outcome").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Runs"),
+        (F.avg("_secs") / 1e6).cast("decimal(18,3)").alias("AvgSeconds"),
+        (F.max("_secs") / 1e6).cast("decimal(18,3)").alias("MaxSeconds"),
+    )

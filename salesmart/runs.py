@@ -550,3 +550,17 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("Message", pattern, 1).alias("Step"),
         F.regexp_extract("Message", pattern, 2).cast("bigint").alias("Rows"),
     )
+
+
+# ---------------------------------------------------------------- further reports
+
+def daily_revenue_month_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_revenue_month_to_date(headers(spark, folder))
+
+
+def product_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_month_over_month(_all_product_totals(spark, folder))
+
+
+def etl_run_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.etl_run_durations(log_events(spark, folder))
