@@ -71,13 +71,15 @@ def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = (
     """
     spark = events.sparkSession
     rejected = any_of([F.col(c).isNull() for c in REQUIRED_EVENT_FIELDS])
-    seen = Observation("log_events")
-    calls = events.distinct().observe(
-        seen,
-        F.count(F.lit(1)).alias("calls"),
-        F.count_if(rejected).alias("rejected"),
-    )
-    valid = calls.where(~rejected).select(
+    calls = events.distinct().withColumn("_rejected", rejected)
+    if bounded:
+        # One run's events: the plan runs once, in the write, so count on the way.
+        seen = Observation("log_events")
+        calls = calls.observe(seen, F.count(F.lit(1)).alias("calls"), F.count_if("_rejected").alias("rejected"))
+    else:
+        calls = calls.checkpoint(eager=True)
+        seen = None
+    valid = calls.where(~F.col("_rejected")).select(
         *[c for c in order_by if c not in REQUIRED_EVENT_FIELDS],
         "RunId",
         msg.cut(F.col("ServerName")).alias("ServerName"),
@@ -90,7 +92,10 @@ def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = (
     rows = assign_ids(valid, list(order_by), start=start, bounded=bounded).withColumn("InsertDate", load_time(now))
     written = rows.select(*[f.name for f in schemas.ETL_LOG.fields])
     stage_append(written, log_path)
-    stats = seen.get
+    if seen is not None:
+        stats = seen.get
+    else:
+        stats = calls.agg(F.count(F.lit(1)).alias("calls"), F.count_if("_rejected").alias("rejected")).first()
     return {"written": int(stats["calls"] - stats["rejected"]), "rejected": int(stats["rejected"])}
 
 
