@@ -142,7 +142,7 @@ def load_monthly_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mod
     check_before_load(load, "sales.top_products_monthly",
                       ["Id", "Month", "Year", "ProductId", "InsertDate"],
                       key=FACT_KEY if mode == "replace" else "Id")
-    fact_load(load, mart_path, ["Year", "Month"], mode)
+    fact_load(load, mart_path, ["Year", "Month"], mode, sort_columns=["ProductId"])
     return load
 
 

@@ -19,9 +19,14 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
+# Settings that only take effect when the session is created.
+STARTUP_ONLY = ("spark.ui.", "spark.sql.streaming.stateStore.providerClass")
+
 
 def build_session(master: str | None = None, app_name: str = "salesmart",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -33,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "salesmart",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in SESSION_DEFAULTS.items():
-        if not key.startswith("spark.ui"):
+        if not key.startswith(STARTUP_ONLY):
             spark.conf.set(key, value)
     return spark
 

@@ -51,17 +51,24 @@ def stage_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def fact_load(df: DataFrame, path: str, period_columns: Sequence[str], mode: str = "replace") -> None:
+def fact_load(df: DataFrame, path: str, period_columns: Sequence[str], mode: str = "replace",
+              sort_columns: Sequence[str] = ()) -> None:
     """Load fact rows into a mart partitioned by ``period_columns``.
 
     ``replace`` swaps in exactly the periods present in ``df`` and leaves the
     others untouched; ``append`` adds the rows, so rerunning a period
-    duplicates it. Fact rows are aggregated (one per period, or per product
-    and period), so gathering a period into one file stays bounded.
+    duplicates it. Without ``sort_columns`` each period is gathered into one
+    file (for facts with a few rows per period). With them, rows are
+    range-partitioned on period plus sort columns: tasks get balanced
+    slices, a large period spreads over several files, and each file holds
+    one sorted run of keys.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown load mode {mode!r}")
-    rows = df.repartition(*period_columns)
+    if sort_columns:
+        rows = df.repartitionByRange(*period_columns, *sort_columns)
+    else:
+        rows = df.repartition(*period_columns)
     if mode == "replace":
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*period_columns).parquet(path))

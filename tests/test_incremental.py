@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -29,24 +30,33 @@ def mart(spark, path):
     return sorted((r.DateId, r.TotalRevenue) for r in read_daily_mart(spark, path).collect())
 
 
-def test_stream_counts_repeats_once_and_updates_late_days(spark):
+STREAM_DDL = HEADER_DDL + ", ModifiedDate timestamp_ntz"
+
+
+def arrived(rows, when):
+    return [r + (when,) for r in rows]
+
+
+@pytest.mark.parametrize("horizon", [None, "400 days"])
+def test_stream_counts_repeats_once_and_updates_late_days(spark, horizon):
     root = scratch(spark, "stream")
     incoming, mart_path, cp = f"{root}/in", f"{root}/mart", f"{root}/cp"
-    schema = fixtures.headers(spark).schema
-    batch1 = fixtures.HEADERS[:3]
+    schema = spark.createDataFrame([], STREAM_DDL).schema
+    batch1 = arrived(fixtures.HEADERS[:3], dt.datetime(2012, 3, 1, 1, 0))
     # The second arrival repeats order 2 and brings a late order for 2012-02-28.
-    batch2 = [fixtures.HEADERS[1], (9, dt.datetime(2012, 2, 28, 8, 0), D("1"), D("0"), D("0"))] + fixtures.HEADERS[3:]
-    spark.createDataFrame(batch1, HEADER_DDL).write.parquet(f"{incoming}/b1")
-    q = order_revenue_stream(spark, f"{incoming}/*", schema, mart_path, cp)
+    batch2 = arrived([fixtures.HEADERS[1], (9, dt.datetime(2012, 2, 28, 8, 0), D("1"), D("0"), D("0"))]
+                     + fixtures.HEADERS[3:], dt.datetime(2013, 12, 20, 1, 0))
+    spark.createDataFrame(batch1, STREAM_DDL).write.parquet(f"{incoming}/b1")
+    q = order_revenue_stream(spark, f"{incoming}/*", schema, mart_path, cp, repeat_horizon=horizon)
     q.awaitTermination()
     assert mart(spark, mart_path) == [(20120228, D("110.5")), (20120229, D("221.0001"))]
-    spark.createDataFrame(batch2, HEADER_DDL).write.parquet(f"{incoming}/b2")
-    q = order_revenue_stream(spark, f"{incoming}/*", schema, mart_path, cp)
+    spark.createDataFrame(batch2, STREAM_DDL).write.parquet(f"{incoming}/b2")
+    q = order_revenue_stream(spark, f"{incoming}/*", schema, mart_path, cp, repeat_horizon=horizon)
     q.awaitTermination()
     expected = sorted((r.DateId, r.TotalRevenue) for r in revenue_by_day(
-        spark.createDataFrame(batch1 + batch2, HEADER_DDL)).collect())
+        spark.createDataFrame(batch1 + batch2, STREAM_DDL)).collect())
     assert mart(spark, mart_path) == expected
-    assert (20120228, D("110.5")) not in expected
+    assert (20120228, D("111.5")) in expected
 
 
 def test_merge_rewrites_only_touched_days(spark):
