@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 # capitalised.
 QUARTER_NAMES = ["First", "second", "third", "fourth"]
 
+# English weekday names from Sunday, and month names from January.
+WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
+               "August", "September", "October", "November", "December"]
+
 HOLIDAY_NAME = "Christmas"
 SPECIAL_DAY_NAME = "Valentines Day"
 
@@ -57,12 +62,24 @@ def day_suffix(d: Column) -> Column:
     )
 
 
+def _pick(names: list[str], index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(n) for n in names]), index)
+
+
+def weekday_name(d: Column) -> Column:
+    return _pick(WEEKDAY_NAMES, F.dayofweek(d))
+
+
+def month_name(d: Column) -> Column:
+    return _pick(MONTH_NAMES, F.month(d))
+
+
 def weekday(d: Column) -> dict[str, Column]:
-    name = F.date_format(d, "EEEE")
+    name = weekday_name(d)
     return {
         "Weekday": F.dayofweek(d).cast("tinyint"),
         "WeekDayName": name,
-        "WeekDayNameShort": F.upper(F.date_format(d, "EEE")),
+        "WeekDayNameShort": F.upper(F.substring(name, 1, 3)),
         "WeekDayNameFirstLetter": F.upper(F.substring(name, 1, 1)),
     }
 
@@ -90,10 +107,10 @@ def week_of_month(d: Column) -> Column:
 
 
 def month_names(d: Column) -> dict[str, Column]:
-    name = F.date_format(d, "MMMM")
+    name = month_name(d)
     return {
         "MonthName": name,
-        "MonthNameShort": F.upper(F.date_format(d, "MMM")),
+        "MonthNameShort": F.upper(F.substring(name, 1, 3)),
         "MonthNameFirstLetter": F.upper(F.substring(name, 1, 1)),
     }
 
@@ -103,10 +120,12 @@ def quarter_name(d: Column) -> Column:
 
 
 def period_labels(d: Column) -> dict[str, Column]:
+    year = F.lpad(F.year(d).cast("string"), 4, "0")
+    month = F.lpad(F.month(d).cast("string"), 2, "0")
     return {
-        "YearMonth": F.date_format(d, "yyyyMM"),
-        "MMYYYY": F.date_format(d, "MMyyyy"),
-        "MonthYear": F.upper(F.date_format(d, "yyyyMMM")),
+        "YearMonth": F.concat(year, month),
+        "MMYYYY": F.concat(month, year),
+        "MonthYear": F.concat(year, F.upper(F.substring(month_name(d), 1, 3))),
     }
 
 
