@@ -5,8 +5,13 @@ leaves gaps between partitions. Instead the rows are range-partitioned and
 sorted by the ordering columns (Spark samples the boundaries, so a large
 period is split across tasks), each row gets its position inside its
 partition, and a per-partition offset - a running total over one small row
-per partition - is added. The ordered rows are checkpointed first so both
-passes see the same partitions.
+per partition - is added.
+
+The input is checkpointed before the range partitioning: sampling the
+boundaries runs the input's plan, and without the checkpoint an expensive
+input (a join and aggregation over the source tables) would be computed
+twice. The ordered rows are checkpointed too, so the count pass and the id
+pass see the same partitions even if an executor is lost in between.
 """
 
 from __future__ import annotations
@@ -41,7 +46,8 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 0,
     shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        df.repartitionByRange(n, *order_by)
+        df.checkpoint(eager=True)
+        .repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id()

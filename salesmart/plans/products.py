@@ -8,6 +8,7 @@ the month of its order's OrderDate. Revenue here is the sum of LineTotal
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from salesmart.operators.ids import assign_ids
 from salesmart.operators.lines import join_products, lines_by_month, product_totals
 from salesmart.operators.orders import to_date_value
 from salesmart.operators.quality import check_before_load
-from salesmart.operators.sizing import broadcast_if_small
+from salesmart.operators.sizing import count_up_to
 from salesmart.operators.update import load_time
 from salesmart.plans.audit import AuditTrail
 from salesmart.plans.revenue import _written_rows
@@ -38,6 +39,9 @@ from salesmart.warehouse import Warehouse
 PRODUCT_BROADCAST_ROWS = 5_000_000
 # A month's orders up to this many rows are broadcast to the line scan.
 MONTH_ORDERS_BROADCAST_ROWS = 2_000_000
+# A month's per-product rows (at most one per product) are ranked in one task
+# when the product list is proven this small.
+ONE_TASK_PRODUCT_ROWS = 200_000
 
 FACT_KEY = ["Year", "Month", "ProductId"]
 
@@ -91,7 +95,10 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
         counts: dict[str, int] = {}
         t.info(msg.step_start_message("extract"))
         lines = lines_by_month(headers, details, start, end, MONTH_ORDERS_BROADCAST_ROWS)
-        named = join_products(lines, broadcast_if_small(products, PRODUCT_BROADCAST_ROWS))
+        n_products = count_up_to(products, PRODUCT_BROADCAST_ROWS)
+        named = join_products(lines, F.broadcast(products) if n_products <= PRODUCT_BROADCAST_ROWS else products)
+        # One month yields at most one transform and load row per product.
+        per_product_bounded = n_products <= ONE_TASK_PRODUCT_ROWS and not as_written
         first_id = max_id(spark, warehouse.monthly_extract, schemas.MONTHLY_EXTRACT) if as_written else 0
         extract = (
             assign_ids(named, ["SalesOrderDetailID"], start=first_id)
@@ -109,41 +116,52 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
         ).select(F.lit(month).alias("Month"), F.lit(year).alias("Year"), "ProductId", "ProductName",
                  "AmountOrdered", "TotalRevenue")
         first_t = max_id(spark, warehouse.monthly_transform, schemas.MONTHLY_FACT) if as_written else 0
-        transform = assign_ids(totals, ["ProductId", "ProductName"], start=first_t).withColumn(
+        transform = assign_ids(totals, ["ProductId", "ProductName"], start=first_t,
+                               bounded=per_product_bounded).withColumn(
             "InsertDate", load_time(now)).select(*[f.name for f in schemas.MONTHLY_FACT.fields])
         counts["transform"] = _written_rows(transform, lambda d: stage(d, warehouse.monthly_transform))
         t.info(f"Finished transform step. {counts['transform']} rows moved into transform table.")
 
         t.info(msg.step_start_message("load"))
         staged_t = read_or_empty(spark, warehouse.monthly_transform, schemas.MONTHLY_FACT)
-        loaded = load_monthly_facts(spark, staged_t.drop("Id", "InsertDate"), warehouse.monthly_fact,
-                                    "append" if as_written else "replace", now)
-        counts["load"] = loaded.count()
+        counts["load"] = load_monthly_facts(spark, staged_t.drop("Id", "InsertDate"), warehouse.monthly_fact,
+                                            "append" if as_written else "replace", now,
+                                            bounded=per_product_bounded).rows
         t.success(f"Finished load step. {counts['load']} rows moved into load table.")
         return counts
 
     return trail.run(steps)
 
 
+class Loaded(NamedTuple):
+    """What a load wrote: its row count and the rows (read from their checkpoint)."""
+
+    rows: int
+    frame: DataFrame
+
+
 def load_monthly_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode: str = "replace",
-                       now: dt.datetime | None = None) -> DataFrame:
+                       now: dt.datetime | None = None, bounded: bool = False) -> Loaded:
     """Check and load product-month rows into the monthly mart.
 
     Keys, periods and ids must be non-null and (in replace mode) each
     (Year, Month, ProductId) unique. Sums may be null when every summed
     value was null; product names are kept whole. Ids continue after the
-    mart's largest id. Returns the loaded rows.
+    mart's largest id; ``bounded`` ranks them in one task (for one month of
+    a proven-small product list).
     """
     start = max_id(spark, mart_path, schemas.MONTHLY_FACT)
     ided = assign_ids(rows.select("Year", "Month", "ProductId", "ProductName", "AmountOrdered", "TotalRevenue"),
                       FACT_KEY if mode == "replace" else FACT_KEY + ["ProductName", "AmountOrdered"],
-                      start=start)
+                      start=start, bounded=bounded)
     load = ided.withColumn("InsertDate", load_time(now)).select(*[f.name for f in schemas.MONTHLY_FACT.fields])
-    check_before_load(load, "sales.top_products_monthly",
-                      ["Id", "Month", "Year", "ProductId", "InsertDate"],
-                      key=FACT_KEY if mode == "replace" else "Id")
+    if bounded:
+        load = load.checkpoint(eager=True)
+    checked = check_before_load(load, "sales.top_products_monthly",
+                                ["Id", "Month", "Year", "ProductId", "InsertDate"],
+                                key=FACT_KEY if mode == "replace" else "Id")
     fact_load(load, mart_path, ["Year", "Month"], mode, sort_columns=["ProductId"])
-    return load
+    return Loaded(checked["rows"], load)
 
 
 def top_products_backfill(spark: SparkSession, headers: DataFrame, details: DataFrame, products: DataFrame,
@@ -156,7 +174,7 @@ def top_products_backfill(spark: SparkSession, headers: DataFrame, details: Data
     start, end = to_date_value(start), to_date_value(end)
     lines = lines_by_month(headers, details, start, end)
     totals = product_totals(lines, products, ["Year", "Month"])
-    loaded = load_monthly_facts(spark, totals, mart_path, "replace", now)
+    loaded = load_monthly_facts(spark, totals, mart_path, "replace", now).frame
     existing = (read_or_empty(spark, mart_path, schemas.MONTHLY_FACT)
                 .where((F.col("Year") * 100 + F.col("Month") >= start.year * 100 + start.month)
                        & (F.col("Year") * 100 + F.col("Month") < end.year * 100 + end.month))
