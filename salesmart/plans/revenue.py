@@ -71,13 +71,15 @@ def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode:
     """
     existing = read_or_empty(spark, mart_path, schemas.DAILY_FACT_STORED)
     start = int(existing.agg(F.max("Id")).first()[0] or 0)
+    # The new rows are computed once and kept (one row per day): the plan
+    # below uses them in three places that do not share an exchange.
     new = (assign_ids(rows.select("DateId", "TotalRevenue"), ["DateId"], start=start, bounded=True)
            .withColumn("InsertDate", load_time(now))
-           .withColumn("Year", _year_of(F.col("DateId"))))
+           .withColumn("Year", _year_of(F.col("DateId")))
+           .checkpoint(eager=True))
     if mode == "append":
-        content = new.checkpoint(eager=True)
-        loaded = check_before_load(content, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"], key="Id")
-        fact_load(content, mart_path, ["Year"], "append")
+        loaded = check_before_load(new, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"], key="Id")
+        fact_load(new, mart_path, ["Year"], "append")
         return loaded["rows"]
     replaced = F.col("_new").isNotNull()
     if replace_range is not None:
@@ -238,7 +240,8 @@ def merge_new_orders(spark: SparkSession, mart_path: str, new_headers: DataFrame
     mart row; other days keep theirs. Returns the number of days rewritten.
     """
     touched = (new_headers.where(F.col("OrderDate").isNotNull())
-               .select(order_day(F.col("OrderDate")).alias("Day")).distinct())
+               .select(order_day(F.col("OrderDate")).alias("Day")).distinct()
+               .checkpoint(eager=True))
     # One row per touched day: bounded by the days of the calendar, checked by count.
     touched = broadcast_if_small(touched)
     amounts = order_amounts(all_headers.where(F.col("OrderDate").isNotNull())).join(touched, "Day", "left_semi")
