@@ -12,9 +12,12 @@ task - and the product name is attached to the aggregated rows afterwards.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.orders import order_date_key
 from salesmart.operators.orders import in_period
 from salesmart.operators.sizing import broadcast_if_small
 
@@ -98,3 +101,20 @@ def lines_by_month(headers: DataFrame, details: DataFrame, start=None, end=None,
         "OrderQty",
         "LineTotal",
     )
+
+
+def orders_in_month(headers: DataFrame, calendar: DataFrame, year: int, month: int) -> DataFrame:
+    """Orders whose day key is among the calendar's date keys of one month.
+
+    The month's keys (at most 31 rows) are broadcast into a semi-join, and the
+    month's raw timestamp range is added so the header scan skips other row
+    groups. Orders on days missing from the calendar, or with a null
+    OrderDate, drop out. Each order once: SalesOrderID, OrderDate.
+    """
+    keys = calendar.where((F.col("Year") == year) & (F.col("Month") == month)).select("DateID")
+    start = dt.date(year, month, 1)
+    end = dt.date(year + (month == 12), month % 12 + 1, 1)
+    orders = headers.where(in_period(F.col("OrderDate"), start, end)).select(
+        F.col("SalesOrderID").cast("bigint"), "OrderDate", order_date_key(F.col("OrderDate")).alias("DateID"))
+    return (orders.join(F.broadcast(keys), "DateID", "left_semi")
+            .dropDuplicates(["SalesOrderID"]).select("SalesOrderID", "OrderDate"))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.calendar import as_date, date_key
+from salesmart.functions.calendar import date_key
 from salesmart.functions.orders import order_day, total_due, ts_literal
 
 
@@ -103,13 +103,11 @@ def to_date_value(value) -> dt.date:
     return _to_date(value)
 
 
-__all__ = [
-    "as_date",
-    "distinct_orders",
-    "in_period",
-    "order_amounts",
-    "order_days",
-    "orders_for_day",
-    "revenue_by_day",
-    "to_date_value",
-]
+
+
+def lookup_date_id(df: DataFrame, calendar: DataFrame, date_column: str = "Date") -> DataFrame:
+    """Add DateId (bigint) from the calendar row of each date; null when the
+    calendar lacks the date. The calendar has one row per day of a fixed
+    span, so it is broadcast."""
+    keys = calendar.select(F.col("Date").alias(date_column), F.col("DateID").cast("bigint").alias("DateId"))
+    return df.join(F.broadcast(keys), date_column, "left")

@@ -28,7 +28,7 @@ from salesmart.operators.quality import check_before_load
 from salesmart.operators.sizing import broadcast_if_small
 from salesmart.operators.update import load_time
 from salesmart.plans.audit import AuditTrail
-from salesmart.sinks.tables import clear_periods, fact_load, max_id, read_or_empty, table_overwrite
+from salesmart.sinks.tables import clear_periods, fact_load, read_or_empty, table_overwrite
 from salesmart.warehouse import Warehouse
 
 

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.functions import calendar as cal
+from salesmart.functions.messages import prefixed_message
 from salesmart.functions.orders import order_date_key as order_date_key_expr
 from salesmart.functions.orders import total_due
 from salesmart.operators.ids import assign_ids as assign_ids_op
 from salesmart.operators.lines import join_order_lines as join_order_lines_op
 from salesmart.operators.lines import join_products as join_products_op
 from salesmart.operators.lines import line_rows
-from salesmart.operators.orders import distinct_orders, in_period, order_days, revenue_by_day
+from salesmart.operators.lines import orders_in_month as orders_in_month_op
+from salesmart.operators.orders import distinct_orders, order_days, revenue_by_day
+from salesmart.operators.orders import lookup_date_id as lookup_date_id_op
 from salesmart.operators.orders import orders_for_day as orders_for_day_op
 from salesmart.operators.quality import (
     conform_to_schema as conform_op,
@@ -35,7 +38,6 @@ from salesmart.operators.quality import (
 from salesmart.operators.spine import date_spine as date_spine_op
 from salesmart.operators.spine import day_span
 from salesmart.operators.update import stamp_insert_date as stamp_op
-from salesmart.operators.update import update_where as update_where_op
 from salesmart.plans import audit, products, reports, replay, revenue
 from salesmart.plans import calendar as calendar_plan
 from salesmart.session import new_run_folder
@@ -229,18 +231,12 @@ def date_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_date_id(spark: SparkSession, folder: str) -> DataFrame:
-    calendar = calendar_plan.date_dimension(spark).select("Date", F.col("DateID").cast("bigint").alias("DateId"))
-    # The calendar holds one row per day of a fixed span: bounded, safe to broadcast.
-    return order_days(headers(spark, folder)).join(F.broadcast(calendar), "Date", "left").select("Date", "DateId")
+    return lookup_date_id_op(order_days(headers(spark, folder)), calendar_plan.date_dimension(spark)).select(
+        "Date", "DateId")
 
 
 def orders_in_month(spark: SparkSession, folder: str) -> DataFrame:
-    keys = calendar_plan.calendar_month_days(calendar_plan.date_dimension(spark), 2012, 2)
-    start, end = products.month_bounds(2012, 2)
-    orders = headers(spark, folder).where(in_period(F.col("OrderDate"), start, end)).select(
-        "SalesOrderID", "OrderDate", order_date_key_expr(F.col("OrderDate")).alias("DateID"))
-    # At most 31 keys: one month of the calendar.
-    return distinct_orders(orders.join(F.broadcast(keys), "DateID", "left_semi")).select("SalesOrderID", "OrderDate")
+    return orders_in_month_op(headers(spark, folder), calendar_plan.date_dimension(spark), 2012, 2)
 
 
 # ---------------------------------------------------------------- revenue
@@ -486,7 +482,6 @@ def reporting_month(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- audit
 
 def log_prefix_message(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.functions.messages import prefixed_message
     return log_events(spark, folder).select(
         "LogType", "Message", prefixed_message(F.col("LogType"), F.col("Message")).alias("Prefixed"))
 

@@ -7,7 +7,6 @@ import uuid
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.plans.audit import log_etl_events
