@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each deterministic job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each deterministic job returns.
 
 Each ``<job>.sql`` file reads the raw tables as views named after them
 (``order_headers``, ``order_details``, ``products``, ``etl_log_events``,
@@ -13,10 +13,10 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs that have expected-result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected-result SQL of job ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

@@ -90,7 +90,7 @@ def dow_in_month(d: Column) -> Column:
 
 
 def dow_in_month_as_written(d: Column) -> Column:
-    """The original script's value: a copy of the day of the month."""
+    """The as-written value: a copy of the day of the month."""
     return F.dayofmonth(d).cast("tinyint")
 
 
@@ -209,7 +209,7 @@ def relative_offsets(d: Column, as_of: Column) -> dict[str, Column]:
 def calendar_columns(d: Column, as_of: Column, as_written: bool = False) -> dict[str, Column]:
     """All 42 calendar columns of a date, in table order.
 
-    ``as_written`` reproduces the original script: DOWInMonth copies the day
+    ``as_written`` gives the as-written variant: DOWInMonth copies the day
     of the month and the quarter bounds are those of the as-of date.
     """
     cols: dict[str, Column] = {"DateID": date_key(d), "Date": d}

@@ -55,7 +55,7 @@ def date_dimension(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END,
                    as_of=DEFAULT_AS_OF, as_written: bool = False) -> DataFrame:
     """The calendar for every day in ``[start, end)``.
 
-    ``as_written`` reproduces the original script: DOWInMonth copies the day
+    ``as_written`` gives the as-written variant: DOWInMonth copies the day
     of the month and every row's quarter bounds are those of ``as_of``.
     """
     return calendar_for_days(date_spine(spark, start, end), as_of, as_written)

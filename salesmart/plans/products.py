@@ -80,7 +80,7 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
 
     ``run_date`` None means today. Corrected behaviour: staging is replaced
     each run and the month's mart rows are replaced. ``as_written``
-    reproduces the original procedure: January picks the run date's own
+    gives the as-written variant: January picks the run date's own
     year, staging is only ever appended to (each run re-sums every earlier
     extract under the new month) and the mart is appended to. A month
     without lines loads no rows and is not an error.

@@ -112,7 +112,7 @@ def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse:
     Extract: the day's orders replace the extract staging table. Transform:
     their TotalDue sum replaces the transform staging table with one row.
     Load: checked, then the day's mart row is replaced (``mode='replace'``)
-    or appended (``'append'``, the original behaviour). A day without orders
+    or appended (``'append'``, the as-written behaviour). A day without orders
     fails in the transform, because its revenue is null (``on_empty='error'``),
     or loads nothing (``'skip'``). Five information events and one success
     event are logged under one run id; a failure logs one error event, leaves

@@ -14,7 +14,7 @@ The aggregation needs no watermark: a late order simply updates its day.
 Exact deduplication keeps every order id in state, so its state grows with
 the number of orders; the session settings put it in the RocksDB state
 store (local disk plus checkpoints, not the executor heap). When repeats are
-known to arrive within a bounded time of the original (``repeat_horizon``,
+known to arrive within a bounded time of the first delivery (``repeat_horizon``,
 e.g. "30 days"), deduplication keeps ids only that long after their arrival
 (ModifiedDate), which bounds the state; a repeat arriving later than that
 would be counted again.

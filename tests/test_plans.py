@@ -8,7 +8,7 @@ import io
 import pytest
 
 from salesmart import runs
-from salesmart.reference_sql import names
+from salesmart.expected_sql import names
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
