@@ -271,3 +271,49 @@ def etl_run_durations(events: DataFrame) -> DataFrame:
         (F.avg("_secs") / 1e6).cast("decimal(18,3)").alias("AvgSeconds"),
         (F.max("_secs") / 1e6).cast("decimal(18,3)").alias("MaxSeconds"),
     )
+
+
+def territory_daily_revenue(headers: DataFrame) -> DataFrame:
+    """Daily revenue per sales territory; orders without a territory form
+    their own group (TerritoryID null)."""
+    rows = headers.where(F.col("OrderDate").isNotNull()).select(
+        "SalesOrderID", F.col("TerritoryID").cast("int").alias("TerritoryID"),
+        order_day(F.col("OrderDate")).alias("Day"),
+        total_due(F.col("SubTotal"), F.col("TaxAmt"), F.col("Freight")).alias("TotalDue"),
+    )
+    return (
+        distinct_orders(rows).groupBy("Day", "TerritoryID")
+        .agg(F.count(F.lit(1)).alias("Orders"), F.sum("TotalDue").alias("TotalRevenue"))
+        .select(cal.date_key(F.col("Day")).cast("bigint").alias("DateId"), "TerritoryID",
+                F.col("Orders").cast("bigint"), F.col("TotalRevenue").cast("decimal(19,4)"))
+    )
+
+
+def customer_revenue_concentration(headers: DataFrame, top: int = 10) -> DataFrame:
+    """Per month: revenue, customers, and the share held by the ``top`` customers.
+
+    Revenue is summed per month and customer first (a hot customer collapses
+    map-side); the ranking keeps each task's local leaders before the
+    shuffle by month, so a month never gathers all its customers in one task.
+    Ties at the cut-off are all included.
+    """
+    rows = headers.where(F.col("OrderDate").isNotNull()).select(
+        "SalesOrderID", F.col("CustomerID").cast("bigint").alias("CustomerID"),
+        F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month"),
+        total_due(F.col("SubTotal"), F.col("TaxAmt"), F.col("Freight")).alias("TotalDue"),
+    )
+    per_customer = distinct_orders(rows).groupBy("Year", "Month", "CustomerID").agg(
+        F.sum("TotalDue").alias("Revenue"))
+    months = per_customer.groupBy("Year", "Month").agg(
+        F.sum("Revenue").alias("TotalRevenue"), F.count(F.lit(1)).alias("Customers"))
+    w = Window.partitionBy("Year", "Month").orderBy(F.col("Revenue").desc())
+    leaders = (per_customer.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= top)
+               .groupBy("Year", "Month").agg(F.sum("Revenue").alias("TopRevenue")))
+    return months.join(leaders, ["Year", "Month"], "left").select(
+        F.col("Year").cast("int"), F.col("Month").cast("int"),
+        F.col("Customers").cast("bigint"),
+        F.col("TotalRevenue").cast("decimal(19,4)"),
+        F.col("TopRevenue").cast("decimal(19,4)"),
+        F.when(F.col("TotalRevenue") != 0, F.col("TopRevenue") / F.col("TotalRevenue"))
+        .cast("decimal(9,6)").alias("TopShare"),
+    )

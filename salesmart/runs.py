@@ -559,3 +559,11 @@ def product_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_run_durations(spark: SparkSession, folder: str) -> DataFrame:
     return reports.etl_run_durations(log_events(spark, folder))
+
+
+def territory_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.territory_daily_revenue(raw_headers(spark, folder))
+
+
+def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_revenue_concentration(raw_headers(spark, folder))
