@@ -27,7 +27,7 @@ from salesmart.functions import messages as msg
 from salesmart.operators.ids import assign_ids
 from salesmart.operators.quality import any_of
 from salesmart.operators.update import load_time
-from salesmart.sinks.tables import max_id, stage_append
+from salesmart.sinks.tables import max_id, reserve_ids, stage_append
 from salesmart.sources.tables import literal_rows
 
 EVENT_ROW = T.StructType(
@@ -91,11 +91,15 @@ def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = (
     start = max_id(spark, log_path, schemas.ETL_LOG)
     rows = assign_ids(valid, list(order_by), start=start, bounded=bounded).withColumn("InsertDate", load_time(now))
     written = rows.select(*[f.name for f in schemas.ETL_LOG.fields])
-    stage_append(written, log_path)
     if seen is not None:
+        # One run's events: a handful of literal rows, cheap to count before the write.
+        reserve_ids(spark, log_path, start + valid.count())
+        stage_append(written, log_path)
         stats = seen.get
     else:
         stats = calls.agg(F.count(F.lit(1)).alias("calls"), F.count_if("_rejected").alias("rejected")).first()
+        reserve_ids(spark, log_path, start + int(stats["calls"] - stats["rejected"]))
+        stage_append(written, log_path)
     return {"written": int(stats["calls"] - stats["rejected"]), "rejected": int(stats["rejected"])}
 
 

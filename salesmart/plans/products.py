@@ -28,6 +28,7 @@ from salesmart.sinks.tables import (
     fact_load,
     max_id,
     read_or_empty,
+    reserve_ids,
     stage_append,
     table_overwrite,
 )
@@ -160,6 +161,7 @@ def load_monthly_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mod
     checked = check_before_load(load, "sales.top_products_monthly",
                                 ["Id", "Month", "Year", "ProductId", "InsertDate"],
                                 key=FACT_KEY if mode == "replace" else "Id")
+    reserve_ids(spark, mart_path, start + checked["rows"])
     fact_load(load, mart_path, ["Year", "Month"], mode, sort_columns=["ProductId"])
     return Loaded(checked["rows"], load)
 

@@ -5,8 +5,9 @@ from salesmart.sinks.tables import (
     fact_load,
     max_id,
     read_or_empty,
+    reserve_ids,
     stage_append,
     table_overwrite,
 )
 
-__all__ = ["clear_periods", "fact_load", "max_id", "read_or_empty", "stage_append", "table_overwrite"]
+__all__ = ["clear_periods", "fact_load", "max_id", "read_or_empty", "reserve_ids", "stage_append", "table_overwrite"]

@@ -95,7 +95,31 @@ def clear_periods(spark: SparkSession, path: str, schema: T.StructType,
     return cleared
 
 
+ID_MARK = "_id_high_water"
+_MARK_SCHEMA = T.StructType([T.StructField("HighWater", T.LongType())])
+
+
 def max_id(spark: SparkSession, path: str, schema: T.StructType, column: str = "Id") -> int:
-    """The largest id in a table, 0 when it is empty or missing."""
+    """The largest id handed out for a table, 0 when it is empty or missing.
+
+    Reads the table's one-row id mark when it has one, so finding the next
+    id never scans a large mart or a growing log; otherwise scans the id
+    column.
+    """
+    mark = f"{path}/{ID_MARK}"
+    if path_exists(spark, mark):
+        value = spark.read.schema(_MARK_SCHEMA).parquet(mark).agg(F.max("HighWater")).first()[0]
+        if value is not None:
+            return int(value)
     value = read_or_empty(spark, path, schema).agg(F.max(column)).first()[0]
     return int(value or 0)
+
+
+def reserve_ids(spark: SparkSession, path: str, high_water: int) -> None:
+    """Record ``high_water`` as the table's largest id before its rows are written.
+
+    Ids are reserved like a sequence: a load that fails after this leaves a
+    gap, never a duplicate. The mark sits in an underscore folder inside the
+    table, which table readers skip; replacing the whole table drops it.
+    """
+    literal_rows(spark, [(int(high_water),)], _MARK_SCHEMA).write.mode("overwrite").parquet(f"{path}/{ID_MARK}")
