@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions import messages as msg
 from salesmart.operators.ids import assign_ids
-from salesmart.operators.lines import join_products, lines_by_month, product_totals
+from salesmart.operators.lines import join_products, lines_by_month, orders_in_month, product_totals
 from salesmart.operators.orders import to_date_value
 from salesmart.operators.quality import check_before_load
 from salesmart.operators.sizing import count_up_to
@@ -76,7 +76,8 @@ def period_product_totals(headers: DataFrame, details: DataFrame, products: Data
 
 def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataFrame, products: DataFrame,
                          run_date, warehouse: Warehouse, as_written: bool = False,
-                         now: dt.datetime | None = None, trail: AuditTrail | None = None) -> dict[str, int]:
+                         now: dt.datetime | None = None, trail: AuditTrail | None = None,
+                         calendar: DataFrame | None = None) -> dict[str, int]:
     """Load last month's per-product totals through staging, with an audit trail.
 
     ``run_date`` None means today. Corrected behaviour: staging is replaced
@@ -84,7 +85,9 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
     gives the as-written variant: January picks the run date's own
     year, staging is only ever appended to (each run re-sums every earlier
     extract under the new month) and the mart is appended to. A month
-    without lines loads no rows and is not an error.
+    without lines loads no rows and is not an error. With ``calendar``, an
+    order counts only when its day key is among the calendar's keys for the
+    month (orders on days missing from the calendar drop out).
     """
     run_date = to_date_value(run_date or dt.date.today())
     year, month = reporting_month(run_date, as_written)
@@ -95,7 +98,8 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
     def steps(t: AuditTrail) -> dict[str, int]:
         counts: dict[str, int] = {}
         t.info(msg.step_start_message("extract"))
-        lines = lines_by_month(headers, details, start, end, MONTH_ORDERS_BROADCAST_ROWS)
+        month_orders = headers if calendar is None else orders_in_month(headers, calendar, year, month)
+        lines = lines_by_month(month_orders, details, start, end, MONTH_ORDERS_BROADCAST_ROWS)
         n_products = count_up_to(products, PRODUCT_BROADCAST_ROWS)
         named = join_products(lines, F.broadcast(products) if n_products <= PRODUCT_BROADCAST_ROWS else products)
         # One month yields at most one transform and load row per product.

@@ -106,7 +106,7 @@ def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode:
 
 def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse: Warehouse,
                         mode: str = "replace", on_empty: str = "error", now: dt.datetime | None = None,
-                        trail: AuditTrail | None = None) -> dict[str, int]:
+                        trail: AuditTrail | None = None, calendar: DataFrame | None = None) -> dict[str, int]:
     """Load one day's revenue into the daily mart through staging, with an audit trail.
 
     Extract: the day's orders replace the extract staging table. Transform:
@@ -114,7 +114,10 @@ def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse:
     Load: checked, then the day's mart row is replaced (``mode='replace'``)
     or appended (``'append'``, the as-written behaviour). A day without orders
     fails in the transform, because its revenue is null (``on_empty='error'``),
-    or loads nothing (``'skip'``). Five information events and one success
+    or loads nothing (``'skip'``). With ``calendar``, the DateId is looked up
+    in the calendar dimension, so a day missing from it fails the load like a
+    day without orders; without it, DateId is the day's yyyyMMdd number. Five
+    information events and one success
     event are logged under one run id; a failure logs one error event, leaves
     the mart unchanged and is raised again. Returns the step row counts.
     """
@@ -137,9 +140,15 @@ def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse:
 
         t.info(msg.step_start_message("transform"))
         staged = read_or_empty(spark, warehouse.daily_extract, schemas.DAILY_EXTRACT)
+        if calendar is None:
+            date_id = _day_key(day)
+        else:
+            # A scalar lookup of the day's key; None when the calendar lacks the day.
+            date_id = (calendar.where(F.col("Date") == F.lit(day.isoformat()).cast("date"))
+                       .agg(F.min("DateID")).first()[0])
         transform = staged.agg(F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue")).select(
             F.lit(1).cast("bigint").alias("Id"),
-            F.lit(_day_key(day)).cast("bigint").alias("DateId"),
+            F.lit(date_id).cast("bigint").alias("DateId"),
             "TotalRevenue",
             load_time(now).alias("InsertDate"),
         )

@@ -152,3 +152,21 @@ def test_backfill_clears_days_left_without_orders(spark, wh):
     revenue.order_revenue_backfill(spark, fewer, dt.date(2012, 12, 1), dt.date(2013, 1, 1), wh.daily_fact)
     assert 20121215 not in [d for d, _ in mart_rows(spark, wh)]
     assert 20120229 in [d for d, _ in mart_rows(spark, wh)]
+
+
+def test_daily_with_calendar_fails_on_a_day_outside_it(spark, wh):
+    from salesmart.plans.calendar import date_dimension
+    h = fixtures.headers(spark)
+    calendar = date_dimension(spark, dt.date(2012, 1, 1), dt.date(2012, 12, 31))
+    revenue.order_revenue_daily(spark, h, dt.date(2012, 2, 29), wh, calendar=calendar)
+    assert mart_rows(spark, wh) == [(20120229, D("221.0001"))]
+    with pytest.raises(Exception, match="DateId"):
+        revenue.order_revenue_daily(spark, h, dt.date(2013, 12, 15), wh, calendar=calendar)
+    assert mart_rows(spark, wh) == [(20120229, D("221.0001"))]
+
+
+def test_monthly_with_calendar_drops_orders_on_days_outside_it(spark, wh):
+    from salesmart.plans.calendar import date_dimension
+    calendar = date_dimension(spark, dt.date(2012, 2, 1), dt.date(2012, 2, 29))  # leaves out 29 February
+    rows = monthly(spark, wh, dt.date(2012, 3, 31), calendar=calendar).collect()
+    assert sorted((r.ProductId, r.AmountOrdered) for r in rows) == [(10, 2)]
