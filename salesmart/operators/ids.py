@@ -66,3 +66,15 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 0,
         .withColumn(id_column, (F.lit(int(start)) + F.col("__before") + F.col("__pos") + 1).cast("bigint"))
         .drop("__part", "__pos", "__before")
     )
+
+
+def unique_ids(df: DataFrame, start: int = 0, id_column: str = "Id") -> DataFrame:
+    """Add unique, increasing ids after ``start`` in a single pass, with gaps.
+
+    For staging tables, where an id only has to identify a row: it is
+    ``monotonically_increasing_id`` (partition index in the high bits, row
+    position in the low bits) offset past ``start``, so no sampling,
+    checkpoint or second pass is needed. A retried task keeps its partition's
+    id range, so ids stay unique.
+    """
+    return df.withColumn(id_column, (F.lit(int(start) + 1) + F.monotonically_increasing_id()).cast("bigint"))

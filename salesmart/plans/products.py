@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.functions import messages as msg
-from salesmart.operators.ids import assign_ids
+from salesmart.operators.ids import assign_ids, unique_ids
 from salesmart.operators.lines import join_products, lines_by_month, orders_in_month, product_totals
 from salesmart.operators.orders import to_date_value
 from salesmart.operators.quality import check_before_load
@@ -105,8 +105,9 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
         # One month yields at most one transform and load row per product.
         per_product_bounded = n_products <= ONE_TASK_PRODUCT_ROWS and not as_written
         first_id = max_id(spark, warehouse.monthly_extract, schemas.MONTHLY_EXTRACT) if as_written else 0
+        # Staging ids only identify rows: unique in one pass, no ranking of the month's lines.
         extract = (
-            assign_ids(named, ["SalesOrderDetailID"], start=first_id)
+            unique_ids(named, start=first_id)
             .select("Id", F.col("ProductID").alias("ProductId"), "ProductName", "OrderQty", "LineTotal",
                     load_time(now).alias("InsertDate"))
         )

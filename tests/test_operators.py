@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions import messages as msg
-from salesmart.operators.ids import assign_ids
+from salesmart.operators.ids import assign_ids, unique_ids
 from salesmart.operators.quality import (
     DataQualityError,
     check_before_load,
@@ -97,3 +97,9 @@ def test_run_summary_outcomes(spark):
        "Message string, EventTime timestamp_ntz")
     got = {r.RunId: (r.ProcessName, r.Events, r.Warnings, r.Outcome) for r in etl_run_summary(events).collect()}
     assert got == {"A": ("p", 2, 0, "succeeded"), "B": ("q", 3, 1, "failed"), "C": (None, 1, 0, "incomplete")}
+
+
+def test_unique_ids_are_unique_and_after_start(spark):
+    df = spark.range(0, 5000, numPartitions=9).repartition(7)
+    ids = [r.Id for r in unique_ids(df, start=41).collect()]
+    assert len(set(ids)) == 5000 and min(ids) > 41
