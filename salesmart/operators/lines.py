@@ -1,10 +1,10 @@
 """Order lines: joins to orders and products, and per-product totals.
 
-Plan shape. Lines join orders on SalesOrderID (never a hot key: an order has
-a handful of lines). Repeated lines and repeated orders are both exact
-copies, so one repeat removal keyed on (SalesOrderID, SalesOrderDetailID)
-after the join removes both; the join's hash partitioning on SalesOrderID
-already satisfies it, so it adds no shuffle. ProductID is skewed (one product
+Plan shape. Orders are deduplicated first (narrow rows, combined map-side),
+then lines join them on SalesOrderID, and one repeat removal keyed on
+(SalesOrderID, SalesOrderDetailID) after the join removes repeated lines;
+the join's hash partitioning on SalesOrderID already satisfies it, so it
+adds no shuffle. ProductID is skewed (one product
 can hold a large share of all lines), so totals are aggregated per product
 and period first - partial aggregation collapses a hot product within each
 task - and the product name is attached to the aggregated rows afterwards.
@@ -49,8 +49,12 @@ def join_order_lines(headers: DataFrame, details: DataFrame, start=None, end=Non
     orders = headers.select(F.col("SalesOrderID").cast("bigint"), "OrderDate")
     if start is not None or end is not None:
         orders = orders.where(in_period(F.col("OrderDate"), start, end))
+    # Orders are deduplicated before the join (a map-side combine on narrow
+    # rows, already partitioned for the join), so copies of an order and
+    # copies of its lines never multiply each other.
+    orders = orders.dropDuplicates(["SalesOrderID"])
     if broadcast_orders_below is not None:
-        orders = broadcast_if_small(orders.dropDuplicates(["SalesOrderID"]), broadcast_orders_below)
+        orders = broadcast_if_small(orders, broadcast_orders_below)
     joined = line_rows(details).join(orders, "SalesOrderID", "inner")
     return joined.dropDuplicates(["SalesOrderID", "SalesOrderDetailID"]).select(
         "SalesOrderDetailID", "SalesOrderID", "OrderDate", "ProductID", "OrderQty", "LineTotal"

@@ -168,13 +168,14 @@ def etl_run_summary(events: DataFrame) -> DataFrame:
     """One row per run: process, first and last event, counts and outcome.
 
     Identical rows count once. Outcome is 'failed' when any event is an
-    error, else 'succeeded' when any is a success, else 'incomplete'. Rows
-    are gathered by RunId once; the repeat removal reuses that partitioning.
+    error, else 'succeeded' when any is a success, else 'incomplete'. The
+    repeat removal is keyed on whole rows and the per-run aggregation combines
+    map-side, so even a run with a very large number of events is never
+    gathered raw into one task.
     """
     t = F.upper(F.col("LogType"))
     return (
-        events.repartition("RunId")
-        .distinct()
+        events.distinct()
         .groupBy("RunId")
         .agg(
             F.min("ProcessName").alias("ProcessName"),
