@@ -121,13 +121,41 @@ def conform_to_schema(df: DataFrame, schema: T.StructType,
     return df.select(*cols)
 
 
+def check_rows(rows: Sequence, table: str, required: Sequence[str],
+               key: str | Sequence[str] | None = None,
+               widths: Mapping[str, int] | None = None) -> dict[str, int]:
+    """The checks of ``check_before_load`` on rows already collected.
+
+    For loads whose size is fixed by construction (one row per day), where
+    collecting the rows is cheaper than a distributed distinct count.
+    """
+    widths = dict(widths or {})
+    keys = [key] if isinstance(key, str) else list(key or [])
+    problems = []
+    for c in required:
+        n = sum(1 for r in rows if r[c] is None)
+        if n:
+            problems.append(f"{c} has {n} null value(s)")
+    for c, w in widths.items():
+        n = sum(1 for r in rows if r[c] is not None and len(r[c]) > w)
+        if n:
+            problems.append(f"{c} has {n} value(s) over its width")
+    if keys:
+        seen = [tuple(r[k] for k in keys) for r in rows if all(r[k] is not None for k in keys)]
+        if len(seen) != len(set(seen)):
+            problems.append(f"key ({', '.join(keys)}) has duplicate values")
+    if problems:
+        raise DataQualityError(f"load into {table} refused: " + "; ".join(problems))
+    return {"rows": len(rows)}
+
+
 def check_before_load(df: DataFrame, table: str, required: Sequence[str],
                       key: str | Sequence[str] | None = None,
                       widths: Mapping[str, int] | None = None) -> dict[str, int]:
     """Run the null, key and width checks in one pass and raise on any breach.
 
-    Returns the row count. Intended for the small staging results a load
-    writes (one row per day or per product and month).
+    Returns the row count. One aggregation over the rows (partial per task),
+    so it suits loads of any size.
     """
     widths = dict(widths or {})
     keys = [key] if isinstance(key, str) else list(key or [])

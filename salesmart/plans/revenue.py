@@ -24,7 +24,7 @@ from salesmart.operators.orders import (
     revenue_by_day,
     to_date_value,
 )
-from salesmart.operators.quality import check_before_load
+from salesmart.operators.quality import check_rows
 from salesmart.operators.sizing import broadcast_if_small
 from salesmart.operators.update import load_time
 from salesmart.plans.audit import AuditTrail
@@ -77,8 +77,11 @@ def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode:
            .withColumn("InsertDate", load_time(now))
            .withColumn("Year", _year_of(F.col("DateId")))
            .checkpoint(eager=True))
+    # One row per day: collected to check on the driver and to list the touched years.
+    new_rows = new.collect()
+    loaded = check_rows(new_rows, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"],
+                        key="DateId" if mode == "replace" else "Id")
     if mode == "append":
-        loaded = check_before_load(new, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"], key="Id")
         fact_load(new, mart_path, ["Year"], "append")
         return loaded["rows"]
     replaced = F.col("_new").isNotNull()
@@ -94,8 +97,6 @@ def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode:
         .join(touched.withColumn("_touched", F.lit(True)), "Year", "right")
         .checkpoint(eager=True)
     )
-    fresh = content.where("_is_new")
-    loaded = check_before_load(fresh, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"], key="DateId")
     rows_by_year = {r["Year"]: r["n"] for r in
                     content.groupBy("Year").agg(F.count("DateId").alias("n")).collect()}
     fact_load(content.where(F.col("DateId").isNotNull()).drop("_is_new", "_touched"), mart_path, ["Year"], "replace")
@@ -152,8 +153,9 @@ def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse:
             "TotalRevenue",
             load_time(now).alias("InsertDate"),
         )
-        check_before_load(transform, "stg_transform.order_revenue_daily",
-                          schemas.REQUIRED["DAILY_FACT"], key="DateId")
+        # One row by construction: check it on the driver.
+        check_rows(transform.collect(), "stg_transform.order_revenue_daily",
+                   schemas.REQUIRED["DAILY_FACT"], key="DateId")
         counts["transform"] = _written_rows(transform, lambda d: table_overwrite(d, warehouse.daily_transform))
         t.info(f"Finished transform step. {counts['transform']} rows moved into transform table.")
 
