@@ -36,6 +36,14 @@ def prefixed_message(log_type: Column, message: Column) -> Column:
     return F.substring(F.concat(log_prefix(log_type), message), 1, MESSAGE_WIDTH)
 
 
+def prefixed_text(log_type: str | None, message: str | None) -> str | None:
+    """``prefixed_message`` for one value on Spark's driver (a run's own events)."""
+    if message is None:
+        return None
+    prefix = LOG_PREFIXES.get((log_type or "").upper(), UNKNOWN_PREFIX)
+    return (prefix + message)[:MESSAGE_WIDTH]
+
+
 def cut(text: Column, width: int = NAME_WIDTH) -> Column:
     """The first ``width`` characters (code points), white space untouched."""
     return F.substring(text, 1, width)

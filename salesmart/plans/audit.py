@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.errors import PySparkException
 
 from salesmart import schemas
@@ -30,12 +29,6 @@ from salesmart.operators.update import load_time
 from salesmart.sinks.tables import max_id, reserve_ids, stage_append
 from salesmart.sources.tables import literal_rows
 
-EVENT_ROW = T.StructType(
-    [T.StructField("Seq", T.IntegerType())]
-    + [T.StructField(n, T.StringType()) for n in
-       ["RunId", "ServerName", "ProcessName", "ExecutingUser", "LogType", "Message"]]
-    + [T.StructField("EventTime", T.TimestampNTZType())])
-
 REQUIRED_EVENT_FIELDS = ["RunId", "ServerName", "ProcessName", "ExecutingUser", "LogType", "Message"]
 
 # Error fields logged for failures raised by the warehouse's own checks: a
@@ -131,16 +124,25 @@ class AuditTrail:
         self._add("E", exception_text(exc, self.process_name))
 
     def flush(self) -> dict[str, int]:
-        """Write the pending events (one append) and forget them."""
+        """Write the pending events as one append and forget them.
+
+        A run logs a handful of events, all fields set, so they are prefixed,
+        cut to the column widths and numbered here and written as literal
+        rows - the same rules ``log_etl_events`` applies to a DataFrame.
+        """
         if not self.events:
             return {"written": 0, "rejected": 0}
+        start = max_id(self.spark, self.log_path, schemas.ETL_LOG)
+        written_at = dt.datetime.now()
         rows = [
-            (seq, self.run_id, self.server_name, self.process_name, self.executing_user, t, m, at)
-            for seq, t, m, at in self.events
+            (start + i + 1, self.run_id, self.server_name[:msg.NAME_WIDTH], self.process_name[:msg.NAME_WIDTH],
+             self.executing_user[:msg.NAME_WIDTH], log_type, msg.prefixed_text(log_type, message), written_at)
+            for i, (_, log_type, message, _) in enumerate(self.events)
         ]
-        df = literal_rows(self.spark, rows, EVENT_ROW)
         self.events = []
-        return log_etl_events(df, self.log_path, order_by=("Seq",), bounded=True)
+        reserve_ids(self.spark, self.log_path, start + len(rows))
+        stage_append(literal_rows(self.spark, rows, schemas.ETL_LOG), self.log_path)
+        return {"written": len(rows), "rejected": 0}
 
     def run(self, steps: Callable[["AuditTrail"], object]):
         """Run ``steps(self)``; on failure log the first error once, then raise it."""

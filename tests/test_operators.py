@@ -103,3 +103,9 @@ def test_unique_ids_are_unique_and_after_start(spark):
     df = spark.range(0, 5000, numPartitions=9).repartition(7)
     ids = [r.Id for r in unique_ids(df, start=41).collect()]
     assert len(set(ids)) == 5000 and min(ids) > 41
+
+
+@pytest.mark.parametrize("log_type, message", [("S", "ok"), ("w", "x"), (None, "y"), ("Q", "e" * 5000), ("I", None)])
+def test_driver_side_prefix_matches_the_column_rule(spark, log_type, message):
+    df = spark.createDataFrame([(log_type, message)], "t string, m string")
+    assert df.select(msg.prefixed_message(F.col("t"), F.col("m"))).first()[0] == msg.prefixed_text(log_type, message)
