@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.orders import order_date_key
 from salesmart.operators.orders import in_period
-from salesmart.operators.sizing import broadcast_if_small
 
 LINE_COLUMNS = ["SalesOrderDetailID", "SalesOrderID", "ProductID", "OrderQty", "LineTotal"]
 
@@ -41,21 +40,33 @@ def join_order_lines(headers: DataFrame, details: DataFrame, start=None, end=Non
 
     ``start``/``end`` restrict to orders placed in ``[start, end)`` (the
     filter runs on the raw timestamp inside the header scan). When
-    ``broadcast_orders_below`` is given, the filtered orders are broadcast if
-    a count proves them that small, so the large line table is not shuffled
-    for the join; otherwise Spark plans a shuffle join (and adaptive
-    execution may still broadcast at run time).
+    ``broadcast_orders_below`` is given (one-period jobs), the filtered
+    orders are broadcast if a count proves them that small, so the large line
+    table is not shuffled for the join, and the lines are limited to the
+    orders' id range in the scan; otherwise Spark plans a shuffle join (and
+    adaptive execution may still broadcast at run time).
     """
     orders = headers.select(F.col("SalesOrderID").cast("bigint"), "OrderDate")
     if start is not None or end is not None:
         orders = orders.where(in_period(F.col("OrderDate"), start, end))
+    lines = line_rows(details)
+    if broadcast_orders_below is not None:
+        # One small aggregation over the period's orders gives a size bound for
+        # the broadcast and the id range their lines must fall in; the range
+        # reaches the line scan, so row groups outside it are skipped.
+        stats = orders.agg(F.count(F.lit(1)).alias("n"), F.min("SalesOrderID").alias("lo"),
+                           F.max("SalesOrderID").alias("hi")).first()
+        if stats["lo"] is None:
+            lines = lines.where(F.lit(False))
+        else:
+            lines = lines.where(F.col("SalesOrderID").between(stats["lo"], stats["hi"]))
     # Orders are deduplicated before the join (a map-side combine on narrow
     # rows, already partitioned for the join), so copies of an order and
     # copies of its lines never multiply each other.
     orders = orders.dropDuplicates(["SalesOrderID"])
-    if broadcast_orders_below is not None:
-        orders = broadcast_if_small(orders, broadcast_orders_below)
-    joined = line_rows(details).join(orders, "SalesOrderID", "inner")
+    if broadcast_orders_below is not None and stats["n"] <= broadcast_orders_below:
+        orders = F.broadcast(orders)
+    joined = lines.join(orders, "SalesOrderID", "inner")
     return joined.dropDuplicates(["SalesOrderID", "SalesOrderDetailID"]).select(
         "SalesOrderDetailID", "SalesOrderID", "OrderDate", "ProductID", "OrderQty", "LineTotal"
     )
