@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.functions import messages as msg
+from salesmart.functions.orders import order_date_key
 from salesmart.operators.ids import assign_ids, unique_ids
 from salesmart.operators.lines import join_products, lines_by_month, orders_in_month, product_totals
 from salesmart.operators.orders import to_date_value
@@ -172,13 +173,20 @@ def load_monthly_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mod
 
 
 def top_products_backfill(spark: SparkSession, headers: DataFrame, details: DataFrame, products: DataFrame,
-                          start, end, mart_path: str, now: dt.datetime | None = None) -> DataFrame:
+                          start, end, mart_path: str, now: dt.datetime | None = None,
+                          calendar: DataFrame | None = None) -> DataFrame:
     """Per-product totals of every whole month in ``[start, end)`` in one pass, loaded.
 
     Each month with lines replaces its mart rows; months in range without
-    lines are left without rows. Returns the loaded rows.
+    lines are left without rows. With ``calendar``, only orders whose day key
+    is in the calendar count (its keys, one row per day, are broadcast).
+    Returns the loaded rows.
     """
     start, end = to_date_value(start), to_date_value(end)
+    if calendar is not None:
+        keys = calendar.select("DateID")
+        headers = headers.withColumn("_key", order_date_key(F.col("OrderDate"))).join(
+            F.broadcast(keys), F.col("_key") == F.col("DateID"), "left_semi").drop("_key")
     lines = lines_by_month(headers, details, start, end)
     totals = product_totals(lines, products, ["Year", "Month"])
     loaded = load_monthly_facts(spark, totals, mart_path, "replace", now).frame

@@ -19,6 +19,7 @@ from salesmart.functions.orders import order_day, total_due, ts_literal
 from salesmart.operators.ids import assign_ids
 from salesmart.operators.orders import (
     distinct_orders,
+    lookup_date_id,
     order_amounts,
     orders_for_day,
     revenue_by_day,
@@ -188,17 +189,24 @@ def order_revenue_daily_job(spark: SparkSession, headers: DataFrame, run_dates:
 
 
 def order_revenue_backfill(spark: SparkSession, headers: DataFrame, start, end, mart_path: str,
-                           now: dt.datetime | None = None) -> DataFrame:
+                           now: dt.datetime | None = None, calendar: DataFrame | None = None) -> int:
     """Daily revenue for every day in ``[start, end)`` in one pass, loaded.
 
     Each day with orders replaces its mart row; days in range that have no
     orders are left without a mart row, whatever an earlier or interrupted
     run left there. Rerunning after an interruption therefore repairs every
-    partly written day. Returns the number of days loaded.
+    partly written day. With ``calendar``, DateIds come from the calendar
+    dimension (one row per day, broadcast) and a day missing from it fails
+    the load before anything is written. Returns the number of days loaded.
     """
     start, end = to_date_value(start), to_date_value(end)
-    daily = revenue_by_day(headers, start, end).select("DateId", "TotalRevenue")
-    return load_daily_facts(spark, daily, mart_path, "replace", now,
+    daily = revenue_by_day(headers, start, end)
+    if calendar is None:
+        rows = daily.select("DateId", "TotalRevenue")
+    else:
+        rows = lookup_date_id(daily.select(F.col("Day").alias("Date"), "TotalRevenue"), calendar).select(
+            "DateId", "TotalRevenue")
+    return load_daily_facts(spark, rows, mart_path, "replace", now,
                             replace_range=(_day_key(start), _day_key(end)))
 
 

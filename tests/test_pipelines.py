@@ -170,3 +170,19 @@ def test_monthly_with_calendar_drops_orders_on_days_outside_it(spark, wh):
     calendar = date_dimension(spark, dt.date(2012, 2, 1), dt.date(2012, 2, 29))  # leaves out 29 February
     rows = monthly(spark, wh, dt.date(2012, 3, 31), calendar=calendar).collect()
     assert sorted((r.ProductId, r.AmountOrdered) for r in rows) == [(10, 2)]
+
+
+def test_backfills_with_calendar(spark, wh):
+    from salesmart.plans.calendar import date_dimension
+    h = fixtures.headers(spark)
+    full = date_dimension(spark, dt.date(2012, 1, 1), dt.date(2014, 1, 1))
+    revenue.order_revenue_backfill(spark, h, dt.date(2012, 1, 1), dt.date(2014, 1, 1), wh.daily_fact, calendar=full)
+    assert len(mart_rows(spark, wh)) == 5
+    short = date_dimension(spark, dt.date(2012, 1, 1), dt.date(2013, 1, 1))
+    with pytest.raises(Exception, match="DateId"):
+        revenue.order_revenue_backfill(spark, h, dt.date(2012, 1, 1), dt.date(2014, 1, 1), wh.daily_fact + "2",
+                                       calendar=short)
+    products_plan.top_products_backfill(spark, h, fixtures.details(spark), fixtures.products(spark),
+                                        dt.date(2012, 1, 1), dt.date(2014, 1, 1), wh.monthly_fact, calendar=short)
+    rows = read_or_empty(spark, wh.monthly_fact, schemas.MONTHLY_FACT).collect()
+    assert sorted({(r.Year, r.Month) for r in rows}) == [(2012, 2), (2012, 3), (2012, 12)]
