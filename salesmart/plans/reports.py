@@ -317,3 +317,19 @@ def customer_revenue_concentration(headers: DataFrame, top: int = 10) -> DataFra
         F.when(F.col("TotalRevenue") != 0, F.col("TopRevenue") / F.col("TotalRevenue"))
         .cast("decimal(9,6)").alias("TopShare"),
     )
+
+
+def product_revenue_share(product_totals: DataFrame) -> DataFrame:
+    """Each product-month's share of its month's line revenue.
+
+    Month totals are aggregated separately (one row per month, bounded by the
+    months of the data) and broadcast back, so no month's products are ever
+    gathered into one window partition. A null revenue has a null share; a
+    month whose total is zero or null gives null shares.
+    """
+    months = product_totals.groupBy("Year", "Month").agg(F.sum("TotalRevenue").alias("_month_total"))
+    return product_totals.join(F.broadcast(months), ["Year", "Month"], "inner").select(
+        "Year", "Month", "ProductId", "ProductName", "TotalRevenue",
+        F.when(F.col("_month_total") != 0, F.col("TotalRevenue") / F.col("_month_total"))
+        .cast("decimal(9,6)").alias("RevenueShare"),
+    )

@@ -567,3 +567,7 @@ def territory_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_revenue_concentration(raw_headers(spark, folder))
+
+
+def product_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_revenue_share(_all_product_totals(spark, folder))
