@@ -91,16 +91,16 @@ def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode:
     flagged = (existing.join(new.select("DateId", F.lit(True).alias("_new")), "DateId", "left")
                .withColumn("_replaced", replaced).drop("_new"))
     touched = new.select("Year").unionByName(flagged.where("_replaced").select("Year")).distinct()
+    # Every touched year, with its kept and new rows (a year left empty keeps one null row).
     content = (
         flagged.where(~F.col("_replaced")).drop("_replaced")
-        .withColumn("_is_new", F.lit(False))
-        .unionByName(new.withColumn("_is_new", F.lit(True)))
-        .join(touched.withColumn("_touched", F.lit(True)), "Year", "right")
+        .unionByName(new)
+        .join(touched, "Year", "right")
         .checkpoint(eager=True)
     )
     rows_by_year = {r["Year"]: r["n"] for r in
                     content.groupBy("Year").agg(F.count("DateId").alias("n")).collect()}
-    fact_load(content.where(F.col("DateId").isNotNull()).drop("_is_new", "_touched"), mart_path, ["Year"], "replace")
+    fact_load(content.where(F.col("DateId").isNotNull()), mart_path, ["Year"], "replace")
     clear_periods(spark, mart_path, schemas.DAILY_FACT_STORED, ["Year"],
                   [(y,) for y, n in sorted(rows_by_year.items()) if n == 0])
     return loaded["rows"]
