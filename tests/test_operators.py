@@ -109,3 +109,14 @@ def test_unique_ids_are_unique_and_after_start(spark):
 def test_driver_side_prefix_matches_the_column_rule(spark, log_type, message):
     df = spark.createDataFrame([(log_type, message)], "t string, m string")
     assert df.select(msg.prefixed_message(F.col("t"), F.col("m"))).first()[0] == msg.prefixed_text(log_type, message)
+
+
+def test_width_checks_count_code_points_not_bytes(spark):
+    from salesmart.operators.quality import type_limit_violations
+    # Made-up names: accented letters and an emoji take several bytes each.
+    names = ["é" * 50, "é" * 51, "\U0001F600" * 50, "\U0001F600" * 51, "a" * 50, None]
+    df = spark.createDataFrame([(n,) for n in names], "Name string")
+    row = type_limit_violations({"products": (df, {"Name": 50})}).first()
+    assert row.Violations == sum(1 for n in names if n is not None and len(n) > 50) == 2
+    cut = df.select(msg.cut(F.col("Name"))).collect()
+    assert [r[0] for r in cut] == [None if n is None else n[:50] for n in names]
