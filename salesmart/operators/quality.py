@@ -154,25 +154,24 @@ def check_before_load(df: DataFrame, table: str, required: Sequence[str],
                       widths: Mapping[str, int] | None = None) -> dict[str, int]:
     """Run the null, key and width checks in one pass and raise on any breach.
 
-    Returns the row count. One aggregation over the rows (partial per task),
-    so it suits loads of any size.
+    Returns the row count. One aggregation over the rows (partial per task)
+    and one duplicate-key probe, so it suits loads of any size.
     """
     widths = dict(widths or {})
     keys = [key] if isinstance(key, str) else list(key or [])
     aggs = [F.count(F.lit(1)).alias("__rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in required]
     aggs += [F.count_if(F.char_length(F.col(c)) > w).alias(f"width:{c}") for c, w in widths.items()]
-    if keys:
-        aggs.append(F.count_distinct(*[F.col(k) for k in keys]).alias("__distinct_keys"))
-        aggs.append(F.count_if(any_of([F.col(k).isNull() for k in keys])).alias("__null_keys"))
     row = df.agg(*aggs).first().asDict()
     problems = [f"{k.split(':', 1)[1]} has {v} null value(s)" for k, v in row.items()
                 if k.startswith("null:") and v]
     problems += [f"{k.split(':', 1)[1]} has {v} value(s) over its width" for k, v in row.items()
                  if k.startswith("width:") and v]
     if keys:
-        non_null_rows = row["__rows"] - row["__null_keys"]
-        if row["__distinct_keys"] != non_null_rows:
+        # Counts per key combine map-side; the probe stops at the first duplicate.
+        duplicated = (df.where(~any_of([F.col(k).isNull() for k in keys]))
+                      .groupBy(*keys).count().where(F.col("count") > 1).limit(1).count())
+        if duplicated:
             problems.append(f"key ({', '.join(keys)}) has duplicate values")
     if problems:
         raise DataQualityError(f"load into {table} refused: " + "; ".join(problems))
