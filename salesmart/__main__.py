@@ -18,6 +18,7 @@ from salesmart.session import build_session
 
 
 def available_jobs() -> list[str]:
+    """Names of the ready-to-run jobs in ``salesmart.runs``."""
     return sorted(
         name for name, fn in inspect.getmembers(runs, inspect.isfunction)
         if fn.__module__ == runs.__name__ and not name.startswith("_")
@@ -27,6 +28,7 @@ def available_jobs() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, then write or print its result."""
     parser = argparse.ArgumentParser(prog="salesmart", description="Run one sales-metrics warehouse job.")
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("folder", help="folder holding the raw tables as <name>.parquet")

@@ -43,6 +43,7 @@ def date_key(d: Column) -> Column:
 
 
 def date_parts(d: Column) -> dict[str, Column]:
+    """Day, DayOfYear, Month, Quarter and Year."""
     return {
         "Day": F.dayofmonth(d).cast("tinyint"),
         "DayOfYear": F.dayofyear(d).cast("smallint"),
@@ -53,6 +54,7 @@ def date_parts(d: Column) -> dict[str, Column]:
 
 
 def day_suffix(d: Column) -> Column:
+    """English ordinal suffix of the day of month; 11 to 13 take 'th'."""
     day = F.dayofmonth(d)
     return (
         F.when(day.isin(1, 21, 31), F.lit("st"))
@@ -67,14 +69,17 @@ def _pick(names: list[str], index: Column) -> Column:
 
 
 def weekday_name(d: Column) -> Column:
+    """English weekday name ('Monday')."""
     return _pick(WEEKDAY_NAMES, F.dayofweek(d))
 
 
 def month_name(d: Column) -> Column:
+    """English month name ('April')."""
     return _pick(MONTH_NAMES, F.month(d))
 
 
 def weekday(d: Column) -> dict[str, Column]:
+    """Weekday (Sunday = 1), its name, three-letter upper-case form and first letter."""
     name = weekday_name(d)
     return {
         "Weekday": F.dayofweek(d).cast("tinyint"),
@@ -107,6 +112,7 @@ def week_of_month(d: Column) -> Column:
 
 
 def month_names(d: Column) -> dict[str, Column]:
+    """Month name, its three-letter upper-case form and first letter."""
     name = month_name(d)
     return {
         "MonthName": name,
@@ -116,10 +122,12 @@ def month_names(d: Column) -> dict[str, Column]:
 
 
 def quarter_name(d: Column) -> Column:
+    """The quarter's name as the calendar stores it."""
     return F.element_at(F.array(*[F.lit(n) for n in QUARTER_NAMES]), F.quarter(d))
 
 
 def period_labels(d: Column) -> dict[str, Column]:
+    """YearMonth ('202104'), MMYYYY ('042021') and MonthYear ('2021APR')."""
     year = F.lpad(F.year(d).cast("string"), 4, "0")
     month = F.lpad(F.month(d).cast("string"), 2, "0")
     return {
@@ -130,14 +138,17 @@ def period_labels(d: Column) -> dict[str, Column]:
 
 
 def is_weekend(d: Column) -> Column:
+    """Saturday or Sunday."""
     return F.dayofweek(d).isin(1, 7)
 
 
 def is_christmas(d: Column) -> Column:
+    """25 December."""
     return (F.month(d) == 12) & (F.dayofmonth(d) == 25)
 
 
 def is_valentines(d: Column) -> Column:
+    """14 February."""
     return (F.month(d) == 2) & (F.dayofmonth(d) == 14)
 
 
@@ -150,10 +161,12 @@ def holidays(d: Column) -> dict[str, Column]:
 
 
 def special_days(d: Column) -> Column:
+    """'Valentines Day' on 14 February, else null; not a holiday."""
     return F.when(is_valentines(d), F.lit(SPECIAL_DAY_NAME)).otherwise(F.lit(None).cast("string"))
 
 
 def year_month_bounds(d: Column) -> dict[str, Column]:
+    """First and last dates of the year and of the month."""
     return {
         "FirstDateofYear": F.trunc(d, "year"),
         "LastDateofYear": F.make_date(F.year(d), F.lit(12), F.lit(31)),
@@ -163,6 +176,7 @@ def year_month_bounds(d: Column) -> dict[str, Column]:
 
 
 def quarter_bounds(d: Column) -> dict[str, Column]:
+    """First and last dates of the quarter holding ``d``."""
     first = F.trunc(d, "quarter")
     return {
         "FirstDateofQuater": first,

@@ -23,6 +23,7 @@ MONTHLY_PROCESS = "uspTopProductsMonthly"
 
 
 def log_prefix(log_type: Column) -> Column:
+    """The message prefix of a log type, compared case-insensitively."""
     upper = F.upper(log_type)
     expr = None
     for code, prefix in LOG_PREFIXES.items():
@@ -50,6 +51,7 @@ def cut(text: Column, width: int = NAME_WIDTH) -> Column:
 
 
 def step_start_message(step: str) -> str:
+    """'Starting <step> step.'"""
     # The load step's start message is capitalised differently from the rest.
     if step == "load":
         return "Starting Load Step."

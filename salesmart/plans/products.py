@@ -60,6 +60,7 @@ def reporting_month(run_date, as_written: bool = False) -> tuple[int, int]:
 
 
 def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
+    """``[first day, first day of the next month)``."""
     start = dt.date(year, month, 1)
     end = dt.date(year + (month == 12), month % 12 + 1, 1)
     return start, end

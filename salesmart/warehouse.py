@@ -12,9 +12,12 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Table paths of one warehouse, all under ``root``."""
+
     root: str
 
     def table(self, namespace: str, name: str) -> str:
+        """The path of table ``name`` in ``namespace``."""
         return f"{self.root.rstrip('/')}/{namespace}/{name}"
 
     @property
