@@ -23,6 +23,7 @@ from salesmart.operators.quality import check_before_load
 from salesmart.operators.sizing import count_up_to
 from salesmart.operators.update import load_time
 from salesmart.plans.audit import AuditTrail
+from salesmart.plans.month_lines import read_month
 from salesmart.plans.revenue import _written_rows
 from salesmart.sinks.tables import (
     clear_periods,
@@ -79,7 +80,7 @@ def period_product_totals(headers: DataFrame, details: DataFrame, products: Data
 def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataFrame, products: DataFrame,
                          run_date, warehouse: Warehouse, as_written: bool = False,
                          now: dt.datetime | None = None, trail: AuditTrail | None = None,
-                         calendar: DataFrame | None = None) -> dict[str, int]:
+                         calendar: DataFrame | None = None, month_lines_path: str | None = None) -> dict[str, int]:
     """Load last month's per-product totals through staging, with an audit trail.
 
     ``run_date`` None means today. Corrected behaviour: staging is replaced
@@ -89,8 +90,13 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
     extract under the new month) and the mart is appended to. A month
     without lines loads no rows and is not an error. With ``calendar``, an
     order counts only when its day key is among the calendar's keys for the
-    month (orders on days missing from the calendar drop out).
+    month (orders on days missing from the calendar drop out). With
+    ``month_lines_path`` (a table kept by ``refresh_month_lines``), the
+    month's lines are read from its partition instead of joining every line
+    to the orders; the table must have been refreshed with what has arrived.
     """
+    if calendar is not None and month_lines_path is not None:
+        raise ValueError("give either a calendar or a month-lines table, not both")
     run_date = to_date_value(run_date or dt.date.today())
     year, month = reporting_month(run_date, as_written)
     start, end = month_bounds(year, month)
@@ -100,8 +106,11 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
     def steps(t: AuditTrail) -> dict[str, int]:
         counts: dict[str, int] = {}
         t.info(msg.step_start_message("extract"))
-        month_orders = headers if calendar is None else orders_in_month(headers, calendar, year, month)
-        lines = lines_by_month(month_orders, details, start, end, MONTH_ORDERS_BROADCAST_ROWS)
+        if month_lines_path is not None:
+            lines = read_month(spark, month_lines_path, year, month)
+        else:
+            month_orders = headers if calendar is None else orders_in_month(headers, calendar, year, month)
+            lines = lines_by_month(month_orders, details, start, end, MONTH_ORDERS_BROADCAST_ROWS)
         n_products = count_up_to(products, PRODUCT_BROADCAST_ROWS)
         named = join_products(lines, F.broadcast(products) if n_products <= PRODUCT_BROADCAST_ROWS else products)
         # One month yields at most one transform and load row per product.
