@@ -5,8 +5,11 @@ every line to find the month's. This table keeps each counted line (its
 order exists, each line once) under the Year and Month of its order, so a
 month is one partition. It is maintained from what has arrived since the
 last refresh (lines and orders by ModifiedDate): new lines are matched to
-their orders and merged into their months; a line whose order has not
-arrived yet waits in a holding table and is matched again on every refresh.
+their orders and appended to their months, so a refresh costs what arrived,
+never a rewrite of a month; a line whose order has not arrived yet waits in
+a holding table and is matched again on every refresh. Repeated deliveries
+are exact copies, so readers drop repeats when they read a month (one
+month's lines, keyed on line ids), and rerunning a refresh is harmless.
 Unknown products are kept (the product join happens in the product job).
 
 Layout under ``path``: the month partitions (``Year=/Month=``) and the
@@ -23,8 +26,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.orders import ts_literal
 from salesmart.operators.lines import line_rows
-from salesmart.operators.sizing import broadcast_if_small
-from salesmart.sinks.tables import fact_load, read_or_empty, table_overwrite
+from salesmart.sinks.tables import read_or_empty, stage_append, table_overwrite
 
 MONTH_LINES = T.StructType([
     T.StructField("SalesOrderDetailID", T.LongType()),
@@ -45,43 +47,43 @@ def _arrived(df: DataFrame, since: dt.datetime | None) -> DataFrame:
 
 def refresh_month_lines(spark: SparkSession, headers: DataFrame, details: DataFrame, path: str,
                         since: dt.datetime | None = None) -> dict[str, int]:
-    """Merge lines and orders that arrived at or after ``since`` into the table.
-
-    ``since`` None (re)builds from every line. ``headers`` and ``details``
-    are the raw tables (with ModifiedDate). Candidates are the newly arrived
-    lines, the held lines, and - for newly arrived orders - nothing more:
-    their earlier lines are among the held ones. Candidates are matched to
-    orders (each once; only order ids and dates are read), the months they
-    land in are rewritten with their old rows plus the new ones (each line
-    once), and the unmatched lines replace the holding table. Returns the
-    matched and held line counts.
+    """Add lines that arrived at or after ``since`` to the table.
+
+    ``since`` None (re)builds the table from every line, replacing it.
+    ``headers`` and ``details`` are the raw tables (with ModifiedDate).
+    Candidates are the newly arrived lines and the held ones (lines of newly
+    arrived orders that came earlier are among the held ones). They are
+    matched to orders (only order ids and dates are read), matched lines are
+    appended under their order's month, and the unmatched ones replace the
+    holding table. Returns the matched and held line counts.
     """
     pending_path = f"{path}/{PENDING_DIR}"
     new_lines = line_rows(_arrived(details, since))
-    held = read_or_empty(spark, pending_path, PENDING) if since is not None else None
-    candidates = new_lines if held is None else new_lines.unionByName(held)
+    candidates = new_lines
+    if since is not None:
+        candidates = candidates.unionByName(read_or_empty(spark, pending_path, PENDING))
     candidates = candidates.dropDuplicates(["SalesOrderID", "SalesOrderDetailID"])
     orders = (headers.where(F.col("OrderDate").isNotNull())
               .select(F.col("SalesOrderID").cast("bigint"), F.year("OrderDate").alias("Year"),
                       F.month("OrderDate").alias("Month"))
               .dropDuplicates(["SalesOrderID"]))
-    matched_flag = (candidates.join(orders, "SalesOrderID", "left")
-                    .checkpoint(eager=True))
-    matched = matched_flag.where(F.col("Year").isNotNull()).select(*[f.name for f in MONTH_LINES.fields])
-    unmatched = matched_flag.where(F.col("Year").isNull()).select(*[f.name for f in PENDING.fields])
-
-    # One row per touched month: bounded by the months of the data.
-    months = broadcast_if_small(matched.select("Year", "Month").distinct())
-    existing = read_or_empty(spark, path, MONTH_LINES).join(months, ["Year", "Month"], "left_semi")
-    content = (existing.unionByName(matched)
-               .dropDuplicates(["Year", "Month", "SalesOrderID", "SalesOrderDetailID"])
-               .checkpoint(eager=True))
-    fact_load(content, path, ["Year", "Month"], "replace", sort_columns=["SalesOrderID"])
-    held_rows = unmatched.checkpoint(eager=True)
-    table_overwrite(held_rows, pending_path)
-    return {"matched": matched.count(), "held": held_rows.count()}
+    placed = candidates.join(orders, "SalesOrderID", "left").checkpoint(eager=True)
+    matched = placed.where(F.col("Year").isNotNull()).select(*[f.name for f in MONTH_LINES.fields])
+    held = placed.where(F.col("Year").isNull()).select(*[f.name for f in PENDING.fields])
+    if since is None:
+        table_overwrite(matched.repartitionByRange("Year", "Month", "SalesOrderID"), path, ["Year", "Month"])
+    else:
+        stage_append(matched.repartitionByRange("Year", "Month", "SalesOrderID"), path, ["Year", "Month"])
+    table_overwrite(held, pending_path)
+    return {"matched": matched.count(), "held": held.count()}
 
 
 def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
-    """The counted lines of one month: a partition-pruned read."""
-    return read_or_empty(spark, path, MONTH_LINES).where((F.col("Year") == year) & (F.col("Month") == month))
+    """The counted lines of one month, each once: a partition-pruned read."""
+    rows = read_or_empty(spark, path, MONTH_LINES).where((F.col("Year") == year) & (F.col("Month") == month))
+    return rows.dropDuplicates(["SalesOrderID", "SalesOrderDetailID"])
+
+
+def read_month_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every month's counted lines, each once."""
+    return read_or_empty(spark, path, MONTH_LINES).dropDuplicates(["SalesOrderID", "SalesOrderDetailID"])

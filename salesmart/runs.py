@@ -40,7 +40,7 @@ from salesmart.operators.spine import day_span
 from salesmart.operators.update import stamp_insert_date as stamp_op
 from salesmart.plans import audit, products, reports, replay, revenue
 from salesmart.plans import calendar as calendar_plan
-from salesmart.plans.month_lines import MONTH_LINES, refresh_month_lines
+from salesmart.plans.month_lines import read_month_lines, refresh_month_lines
 from salesmart.session import new_run_folder
 from salesmart.sinks.tables import read_or_empty, stage_append as stage_append_op
 from salesmart.sinks.tables import table_overwrite as table_overwrite_op
@@ -668,4 +668,4 @@ def order_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
     month-partitioned table and read back (lines of unknown orders excluded)."""
     path = new_run_folder(spark, "order_lines_by_month") + "/stg_extract/order_lines_by_month"
     refresh_month_lines(spark, raw_headers(spark, folder), raw_details(spark, folder), path)
-    return read_or_empty(spark, path, MONTH_LINES)
+    return read_month_lines(spark, path)

@@ -66,3 +66,17 @@ def test_monthly_load_from_the_table_equals_the_direct_load(spark, data_dir):
         mart = read_or_empty(spark, wh.monthly_fact, schemas.MONTHLY_FACT)
         results.append(rows_of(tuple(r) for r in mart.drop("Id", "InsertDate").collect()))
     assert results[0] == results[1] and results[0]
+
+
+def test_rerunning_a_refresh_changes_nothing(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    headers = read_table(spark, folder, "order_headers")
+    details = read_table(spark, folder, "order_details")
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/ml-{uuid.uuid4().hex}"
+    refresh_month_lines(spark, headers, details, path)
+    from salesmart.plans.month_lines import read_month_lines
+    once = rows_of(tuple(r) for r in read_month_lines(spark, path).collect())
+    since = dt.datetime(2013, 1, 1)
+    refresh_month_lines(spark, headers, details, path, since)
+    refresh_month_lines(spark, headers, details, path, since)
+    assert rows_of(tuple(r) for r in read_month_lines(spark, path).collect()) == once
