@@ -261,9 +261,15 @@ def merge_new_orders(spark: SparkSession, mart_path: str, new_headers: DataFrame
     touched = (new_headers.where(F.col("OrderDate").isNotNull())
                .select(order_day(F.col("OrderDate")).alias("Day")).distinct()
                .checkpoint(eager=True))
+    span = touched.agg(F.min("Day"), F.max("Day")).first()
+    if span[0] is None:
+        return 0
     # One row per touched day: bounded by the days of the calendar, checked by count.
     touched = broadcast_if_small(touched)
-    amounts = order_amounts(all_headers.where(F.col("OrderDate").isNotNull())).join(touched, "Day", "left_semi")
+    # The touched days' span reaches the header scan; the semi-join keeps the exact days.
+    recent = all_headers.where(
+        (F.col("OrderDate") >= ts_literal(span[0])) & (F.col("OrderDate") < ts_literal(span[1] + dt.timedelta(days=1))))
+    amounts = order_amounts(recent).join(touched, "Day", "left_semi")
     revenue = distinct_orders(amounts).groupBy("Day").agg(
         F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue"))
     rows = revenue.select(date_key(F.col("Day")).cast("bigint").alias("DateId"), "TotalRevenue")
