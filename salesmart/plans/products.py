@@ -178,7 +178,9 @@ def load_monthly_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mod
                                 ["Id", "Month", "Year", "ProductId", "InsertDate"],
                                 key=FACT_KEY if mode == "replace" else "Id")
     reserve_ids(spark, mart_path, start + checked["rows"])
-    fact_load(load, mart_path, ["Year", "Month"], mode, sort_columns=["ProductId"])
+    # Id assignment left the rows range-partitioned and sorted by period and
+    # product, so the write keeps that layout.
+    fact_load(load, mart_path, ["Year", "Month"], mode, sort_columns=["ProductId"], presorted=True)
     return Loaded(checked["rows"], load)
 
 

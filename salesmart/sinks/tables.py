@@ -52,7 +52,7 @@ def stage_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def fact_load(df: DataFrame, path: str, period_columns: Sequence[str], mode: str = "replace",
-              sort_columns: Sequence[str] = ()) -> None:
+              sort_columns: Sequence[str] = (), presorted: bool = False) -> None:
     """Load fact rows into a mart partitioned by ``period_columns``.
 
     ``replace`` swaps in exactly the periods present in ``df`` and leaves the
@@ -61,11 +61,15 @@ def fact_load(df: DataFrame, path: str, period_columns: Sequence[str], mode: str
     file (for facts with a few rows per period). With them, rows are
     range-partitioned on period plus sort columns: tasks get balanced
     slices, a large period spreads over several files, and each file holds
-    one sorted run of keys.
+    one sorted run of keys. ``presorted`` rows are already range-partitioned
+    on the period columns (as gap-free id assignment leaves them) and are
+    written as they are, without a second shuffle.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown load mode {mode!r}")
-    if sort_columns:
+    if presorted:
+        rows = df
+    elif sort_columns:
         rows = df.repartitionByRange(*period_columns, *sort_columns)
     else:
         rows = df.repartition(*period_columns)
