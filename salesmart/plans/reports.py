@@ -263,9 +263,9 @@ def etl_run_durations(events: DataFrame) -> DataFrame:
     """Per process and outcome: runs, and average and longest run time in seconds
     from first to last event."""
     from salesmart.plans.audit import etl_run_summary
+    # Microseconds between wall-clock times, with no time-zone conversion.
     runs = etl_run_summary(events).withColumn(
-        "_secs", F.unix_micros(F.col("LastEventTime").cast("timestamp"))
-        - F.unix_micros(F.col("FirstEventTime").cast("timestamp")))
+        "_secs", F.timestamp_diff("MICROSECOND", F.col("FirstEventTime"), F.col("LastEventTime")))
     return runs.groupBy("ProcessName", "Outcome").agg(
         F.count(F.lit(1)).cast("bigint").alias("Runs"),
         (F.avg("_secs") / 1e6).cast("decimal(18,3)").alias("AvgSeconds"),

@@ -50,3 +50,19 @@ def test_backfill_equals_union_of_single_months(spark, tables):
     parts = sum((_collect(period_product_totals(headers, details, products, 2013, m)) for m in (1, 2, 3)),
                 start=type(whole)())
     assert whole == parts
+
+
+@pytest.mark.parametrize("name", ["order_revenue_backfill", "late_order_impact", "etl_run_durations",
+                                  "orders_for_day", "stamp_insert_date"])
+def test_session_time_zone_does_not_move_results(spark, data_dir, name):
+    from compare import assert_same, duck
+    from salesmart import runs
+    from salesmart.expected_sql import expected_sql
+    folder = f"{data_dir}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        result = getattr(runs, name)(spark, folder)
+        assert_same(result, duck(folder), expected_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
