@@ -1,4 +1,4 @@
-"""Order and order-line preparation: period filters, repeat removal, amounts.
+"""Order preparation: period filters, repeat removal, amounts, day keys.
 
 The source delivers about one order in a hundred twice, as an exact copy of
 the whole row. Every job counts an order once, so repeats are removed by key.
@@ -35,7 +35,7 @@ def orders_for_day(headers: DataFrame, day) -> DataFrame:
     An order falls on day D when D <= OrderDate < D + 1; a null OrderDate
     falls on no day; Status is not filtered.
     """
-    start = _to_date(day)
+    start = to_date_value(day)
     return distinct_orders(
         headers.where(in_period(F.col("OrderDate"), start, start + dt.timedelta(days=1)))
         .select("SalesOrderID", "OrderDate", "SubTotal", "TaxAmt", "Freight")
@@ -90,7 +90,8 @@ def order_days(headers: DataFrame) -> DataFrame:
     )
 
 
-def _to_date(value) -> dt.date:
+def to_date_value(value) -> dt.date:
+    """Parse a date given as ``date``, ``datetime`` or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -98,13 +99,6 @@ def _to_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def to_date_value(value) -> dt.date:
-    """Parse a date given as ``date``, ``datetime`` or ISO text."""
-    return _to_date(value)
-
-
-
-
 def lookup_date_id(df: DataFrame, calendar: DataFrame, date_column: str = "Date") -> DataFrame:
     """Add DateId (bigint) from the calendar row of each date; null when the
     calendar lacks the date. The calendar has one row per day of a fixed
