@@ -98,6 +98,7 @@ def conform_to_schema(df: DataFrame, schema: T.StructType,
     an error when the row is evaluated; it is never silently changed.
     """
     renames = dict(renames or {})
+    source_types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         source = renames.get(field.name, field.name)
@@ -107,8 +108,10 @@ def conform_to_schema(df: DataFrame, schema: T.StructType,
         value = F.col(source)
         converted = value.try_cast(field.dataType)
         if isinstance(field.dataType, T.DecimalType):
-            # A decimal cast may round; an exact fit must round-trip.
-            fits = converted.isNotNull() & (converted == value)
+            # A decimal cast may round. The fit is checked by casting back to the
+            # source type: comparing across types would promote both sides to a
+            # common type that can round as well.
+            fits = converted.isNotNull() & (converted.try_cast(source_types[source]) == value)
         else:
             fits = converted.isNotNull()
         cols.append(

@@ -120,3 +120,13 @@ def test_width_checks_count_code_points_not_bytes(spark):
     assert row.Violations == sum(1 for n in names if n is not None and len(n) > 50) == 2
     cut = df.select(msg.cut(F.col("Name"))).collect()
     assert [r[0] for r in cut] == [None if n is None else n[:50] for n in names]
+
+
+def test_conform_refuses_decimals_that_would_round(spark):
+    rows = spark.createDataFrame([(1, 2, 3, D("1.1234567"))], "SalesOrderDetailID bigint, ProductID bigint, "
+                                                             "OrderQty int, LineTotal decimal(20,7)")
+    with pytest.raises(Exception, match="does not fit LineTotal"):
+        conform_to_schema(rows, schemas.MONTHLY_EXTRACT, {"Id": "SalesOrderDetailID", "ProductId": "ProductID"}).collect()
+    exact = rows.withColumn("LineTotal", F.lit(D("1.1234560")).cast("decimal(20,7)"))
+    out = conform_to_schema(exact, schemas.MONTHLY_EXTRACT, {"Id": "SalesOrderDetailID", "ProductId": "ProductID"})
+    assert out.first().LineTotal == D("1.123456")
