@@ -130,3 +130,20 @@ def test_conform_refuses_decimals_that_would_round(spark):
     exact = rows.withColumn("LineTotal", F.lit(D("1.1234560")).cast("decimal(20,7)"))
     out = conform_to_schema(exact, schemas.MONTHLY_EXTRACT, {"Id": "SalesOrderDetailID", "ProductId": "ProductID"})
     assert out.first().LineTotal == D("1.123456")
+
+
+def test_error_text_of_a_spark_exception(spark):
+    from salesmart.plans.audit import exception_text
+    with pytest.raises(Exception) as err:
+        spark.range(1).select("no_such_column").collect()
+    text = exception_text(err.value, "uspOrderRevenueDaily")
+    assert text.startswith("Error Number: UNRESOLVED_COLUMN")
+    assert ". Error Procedure: uspOrderRevenueDaily. Error Line: . Error Message: " in text and text.endswith(".")
+
+
+def test_error_text_of_an_own_error():
+    from salesmart.operators.quality import DataQualityError
+    from salesmart.plans.audit import exception_text
+    text = exception_text(DataQualityError("load refused: x has 1 null value(s)"), "p")
+    assert text == ("Error Number: 50000. Error Severity: 16. Error State: 1. Error Procedure: p. "
+                    "Error Line: . Error Message: load refused: x has 1 null value(s).")
