@@ -186,3 +186,14 @@ def test_backfills_with_calendar(spark, wh):
                                         dt.date(2012, 1, 1), dt.date(2014, 1, 1), wh.monthly_fact, calendar=short)
     rows = read_or_empty(spark, wh.monthly_fact, schemas.MONTHLY_FACT).collect()
     assert sorted({(r.Year, r.Month) for r in rows}) == [(2012, 2), (2012, 3), (2012, 12)]
+
+
+def test_product_backfill_clears_months_left_without_lines(spark, wh):
+    h, d, p = fixtures.headers(spark), fixtures.details(spark), fixtures.products(spark)
+    products_plan.top_products_backfill(spark, h, d, p, dt.date(2012, 1, 1), dt.date(2014, 1, 1), wh.monthly_fact)
+    months = {(r.Year, r.Month) for r in read_or_empty(spark, wh.monthly_fact, schemas.MONTHLY_FACT).collect()}
+    assert (2012, 12) in months
+    products_plan.top_products_backfill(spark, h.where("SalesOrderID <> 5"), d, p,
+                                        dt.date(2012, 12, 1), dt.date(2013, 1, 1), wh.monthly_fact)
+    after = {(r.Year, r.Month) for r in read_or_empty(spark, wh.monthly_fact, schemas.MONTHLY_FACT).collect()}
+    assert after == months - {(2012, 12)}
