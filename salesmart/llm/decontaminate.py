@@ -141,7 +141,10 @@ class Items:
                     yield row, item_id, covered, len(found)
 
 
-_items = lru_cache(maxsize=1)(Items)  # built once in each Python worker
+@lru_cache(maxsize=1)
+def _items(items: tuple[tuple[int, str], ...], seed_words: int) -> Items:
+    """The index of a block, built once in each Python worker."""
+    return Items(items, seed_words)
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[tuple[int, str], ...]]:

@@ -108,7 +108,10 @@ class Notices:
                         last = (at, place[1])
 
 
-_notices = lru_cache(maxsize=1)(Notices)
+@lru_cache(maxsize=1)
+def _notices(known: tuple[tuple[str, str], ...]) -> Notices:
+    """The notices, prepared once in each Python worker."""
+    return Notices(known)
 
 
 def license_notices(docs: DataFrame, known: tuple[tuple[str, str], ...] | None = None,

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.wordscan import powers
+
 WINDOW = 32
 STEP = 16
 HIDDEN = 8
@@ -31,13 +33,6 @@ PRIOR_DOCUMENTS = 10.0
 CHUNK_CHARS = 400_000
 
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0x2C1B3C6D], np.uint32)
-_BASE = 0x5851F42D4C957F2D
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n, base, np.uint64)]).astype(np.uint64))
-
 
 def _places(hashes: np.ndarray) -> list[np.ndarray]:
     """Two places in the table for each hash; a feature counts as telling only where both say so."""
@@ -66,8 +61,9 @@ def read_words(texts: list[str]) -> Words:
     edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     n = len(codes)
-    sums = np.concatenate([[0], np.cumsum(codes * _powers(_BASE, n - 1))]).astype(np.uint64)
-    words = (sums[ends] - sums[starts]) * _powers(_INVERSE, n)[starts]
+    power, inverse = powers(n)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * power)])
+    words = (sums[ends] - sums[starts]) * inverse[starts]
     # A run may start or end with the break beside a word, but hold none within.
     breaks = np.concatenate([[0], np.cumsum(~letter, dtype=np.int32)])
     m, runs, inside = n - max(RUN_LENGTHS), [], []
@@ -210,7 +206,7 @@ class Network:
         return grad
 
 
-def fit(texts: list[str], labels: list[int], toxic_weight: float = 1.0, rounds: int = 6, batches: int = 60,
+def fit(texts: list[str], labels: list[int], toxic_weight: float = 1.0, rounds: int = 8, batches: int = 60,
         batch: int = 256, seed: int = 1) -> tuple[np.ndarray, Network]:
     """Train on whole texts and their 0/1 labels; returns the word weights and the network.
 
