@@ -21,13 +21,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import shared_root
+from salesmart.session import checkpointed
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
 def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 0,
-               id_column: str = "Id", partitions: int | None = None, bounded: bool = False) -> DataFrame:
+               id_column: str = "Id", partitions: int | None = None, bounded: bool = False,
+               is_stored: bool = False) -> DataFrame:
     """Add ``id_column`` = ``start`` + the row's rank in ``order_by`` order.
 
     Ids are unique, without gaps, and rise with the ordering columns, which
@@ -38,21 +39,20 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 0,
     the data volume - one row per day of a range, the few events of one
     run: they are ranked by one ``row_number`` window in a single task,
     without the sampling and checkpoint passes of the distributed path.
+    ``is_stored`` says that ``df`` is read from a table or a checkpoint with
+    little work on top, so it may be read twice instead of being copied first.
     """
     if bounded:
         w = Window.orderBy(*order_by)
         return df.withColumn(id_column, (F.lit(int(start)) + F.row_number().over(w)).cast("bigint"))
-    spark = df.sparkSession
-    shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.checkpoint(eager=True)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = checkpointed(
+        (df if is_stored else checkpointed(df))
         .repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS))
-        .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(

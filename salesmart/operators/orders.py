@@ -20,8 +20,11 @@ from salesmart.functions.orders import order_day, total_due, ts_literal
 
 
 def in_period(ts: Column, start, end) -> Column:
-    """``start <= ts < end`` on the raw timestamp, so Parquet can skip row groups."""
-    return (ts >= ts_literal(start)) & (ts < ts_literal(end))
+    """``start <= ts < end`` on the raw timestamp, so Parquet can skip row groups; None leaves a side open."""
+    inside = ts.isNotNull()
+    if start is not None:
+        inside = inside & (ts >= ts_literal(start))
+    return inside if end is None else inside & (ts < ts_literal(end))
 
 
 def distinct_orders(headers: DataFrame, key: str = "SalesOrderID") -> DataFrame:

@@ -107,8 +107,9 @@ def conform_to_schema(df: DataFrame, schema: T.StructType,
             continue
         value = F.col(source)
         converted = value.try_cast(field.dataType)
-        if isinstance(field.dataType, T.DecimalType):
-            # A decimal cast may round. The fit is checked by casting back to the
+        if isinstance(field.dataType, T.DecimalType) or all(
+                isinstance(kind, T.NumericType) for kind in (field.dataType, source_types[source])):
+            # A cast between numbers may round or cut. The fit is checked by casting back to the
             # source type: comparing across types would promote both sides to a
             # common type that can round as well.
             fits = converted.isNotNull() & (converted.try_cast(source_types[source]) == value)

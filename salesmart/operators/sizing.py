@@ -10,19 +10,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def count_up_to(df: DataFrame, limit: int) -> int:
-    """The row count of ``df`` if it is at most ``limit``, else ``limit + 1``.
-
-    Reads at most ``limit + 1`` rows, so it is a cheap size proof.
-    """
-    return df.limit(limit + 1).count()
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when a count shows at most ``max_rows`` rows, else ``df``.
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    for a large input. Beyond the bound the caller's join falls back to a
+    For key sets of narrow rows. The count is one partial sum a task. Beyond the bound the caller's join falls back to a
     shuffle join planned by Spark.
     """
-    return F.broadcast(df) if count_up_to(df, max_rows) <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

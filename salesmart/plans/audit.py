@@ -26,6 +26,7 @@ from salesmart.functions import messages as msg
 from salesmart.operators.ids import assign_ids
 from salesmart.operators.quality import any_of
 from salesmart.operators.update import load_time
+from salesmart.session import checkpointed
 from salesmart.sinks.tables import max_id, reserve_ids, stage_append
 from salesmart.sources.tables import literal_rows
 
@@ -70,7 +71,7 @@ def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = (
         seen = Observation("log_events")
         calls = calls.observe(seen, F.count(F.lit(1)).alias("calls"), F.count_if("_rejected").alias("rejected"))
     else:
-        calls = calls.checkpoint(eager=True)
+        calls = checkpointed(calls)
         seen = None
     valid = calls.where(~F.col("_rejected")).select(
         *[c for c in order_by if c not in REQUIRED_EVENT_FIELDS],
@@ -82,7 +83,8 @@ def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = (
         msg.prefixed_message(F.col("LogType"), F.col("Message")).alias("Message"),
     )
     start = max_id(spark, log_path, schemas.ETL_LOG)
-    rows = assign_ids(valid, list(order_by), start=start, bounded=bounded).withColumn("InsertDate", load_time(now))
+    rows = assign_ids(valid, list(order_by), start=start, bounded=bounded,
+                      is_stored=not bounded).withColumn("InsertDate", load_time(now))
     written = rows.select(*[f.name for f in schemas.ETL_LOG.fields])
     if seen is not None:
         # One run's events: a handful of literal rows, cheap to count before the write.

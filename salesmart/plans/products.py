@@ -20,7 +20,6 @@ from salesmart.operators.ids import assign_ids, unique_ids
 from salesmart.operators.lines import join_products, lines_by_month, orders_in_month, product_totals
 from salesmart.operators.orders import to_date_value
 from salesmart.operators.quality import check_before_load
-from salesmart.operators.sizing import count_up_to
 from salesmart.operators.update import load_time
 from salesmart.plans.audit import AuditTrail
 from salesmart.plans.month_lines import read_month
@@ -29,6 +28,7 @@ from salesmart.sinks.tables import (
     clear_periods,
     fact_load,
     max_id,
+    path_exists,
     read_or_empty,
     reserve_ids,
     stage_append,
@@ -36,15 +36,8 @@ from salesmart.sinks.tables import (
 )
 from salesmart.warehouse import Warehouse
 
-# Product lists up to this many rows are broadcast to the line-level join, so
-# a hot product never gathers its lines in one task; larger lists use a
-# shuffle join, where adaptive execution splits a hot product's partition.
-PRODUCT_BROADCAST_ROWS = 5_000_000
 # A month's orders up to this many rows are broadcast to the line scan.
 MONTH_ORDERS_BROADCAST_ROWS = 2_000_000
-# A month's per-product rows (at most one per product) are ranked in one task
-# when the product list is proven this small.
-ONE_TASK_PRODUCT_ROWS = 200_000
 
 FACT_KEY = ["Year", "Month", "ProductId"]
 
@@ -111,10 +104,7 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
         else:
             month_orders = headers if calendar is None else orders_in_month(headers, calendar, year, month)
             lines = lines_by_month(month_orders, details, start, end, MONTH_ORDERS_BROADCAST_ROWS)
-        n_products = count_up_to(products, PRODUCT_BROADCAST_ROWS)
-        named = join_products(lines, F.broadcast(products) if n_products <= PRODUCT_BROADCAST_ROWS else products)
-        # One month yields at most one transform and load row per product.
-        per_product_bounded = n_products <= ONE_TASK_PRODUCT_ROWS and not as_written
+        named = join_products(lines, products)
         first_id = max_id(spark, warehouse.monthly_extract, schemas.MONTHLY_EXTRACT) if as_written else 0
         # Staging ids only identify rows: unique in one pass, no ranking of the month's lines.
         extract = (
@@ -133,8 +123,7 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
         ).select(F.lit(month).alias("Month"), F.lit(year).alias("Year"), "ProductId", "ProductName",
                  "AmountOrdered", "TotalRevenue")
         first_t = max_id(spark, warehouse.monthly_transform, schemas.MONTHLY_FACT) if as_written else 0
-        transform = assign_ids(totals, ["ProductId", "ProductName"], start=first_t,
-                               bounded=per_product_bounded).withColumn(
+        transform = assign_ids(totals, ["ProductId", "ProductName"], start=first_t).withColumn(
             "InsertDate", load_time(now)).select(*[f.name for f in schemas.MONTHLY_FACT.fields])
         counts["transform"] = _written_rows(transform, lambda d: stage(d, warehouse.monthly_transform))
         t.info(f"Finished transform step. {counts['transform']} rows moved into transform table.")
@@ -142,8 +131,11 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
         t.info(msg.step_start_message("load"))
         staged_t = read_or_empty(spark, warehouse.monthly_transform, schemas.MONTHLY_FACT)
         counts["load"] = load_monthly_facts(spark, staged_t.drop("Id", "InsertDate"), warehouse.monthly_fact,
-                                            "append" if as_written else "replace", now,
-                                            bounded=per_product_bounded).rows
+                                            "append" if as_written else "replace", now).rows
+        partition = f"{warehouse.monthly_fact}/Year={year}/Month={month}"
+        if counts["load"] == 0 and not as_written and path_exists(spark, partition):
+            # The swap replaces only months with new rows; this one's lines are gone.
+            clear_periods(spark, warehouse.monthly_fact, schemas.MONTHLY_FACT, ["Year", "Month"], [(year, month)])
         t.success(f"Finished load step. {counts['load']} rows moved into load table.")
         return counts
 
@@ -158,22 +150,19 @@ class Loaded(NamedTuple):
 
 
 def load_monthly_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode: str = "replace",
-                       now: dt.datetime | None = None, bounded: bool = False) -> Loaded:
+                       now: dt.datetime | None = None) -> Loaded:
     """Check and load product-month rows into the monthly mart.
 
     Keys, periods and ids must be non-null and (in replace mode) each
     (Year, Month, ProductId) unique. Sums may be null when every summed
     value was null; product names are kept whole. Ids continue after the
-    mart's largest id; ``bounded`` ranks them in one task (for one month of
-    a proven-small product list).
+    mart's largest id.
     """
     start = max_id(spark, mart_path, schemas.MONTHLY_FACT)
     ided = assign_ids(rows.select("Year", "Month", "ProductId", "ProductName", "AmountOrdered", "TotalRevenue"),
                       FACT_KEY if mode == "replace" else FACT_KEY + ["ProductName", "AmountOrdered"],
-                      start=start, bounded=bounded)
+                      start=start)
     load = ided.withColumn("InsertDate", load_time(now)).select(*[f.name for f in schemas.MONTHLY_FACT.fields])
-    if bounded:
-        load = load.checkpoint(eager=True)
     checked = check_before_load(load, "sales.top_products_monthly",
                                 ["Id", "Month", "Year", "ProductId", "InsertDate"],
                                 key=FACT_KEY if mode == "replace" else "Id")

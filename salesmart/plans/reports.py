@@ -17,6 +17,7 @@ from salesmart.operators.orders import (
 )
 from salesmart.operators.spine import date_spine
 from salesmart.plans.calendar import CALENDAR_END, CALENDAR_START
+from salesmart.session import checkpointed
 from salesmart.sinks.tables import table_overwrite
 
 
@@ -168,7 +169,7 @@ def orders_without_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
 def product_name_collisions(products: DataFrame) -> DataFrame:
     """Names shared by several products once case and surrounding white space
     are ignored: NameKey, Products, FirstProductId."""
-    key = F.lower(F.regexp_replace(F.col("Name"), r"^\s+|\s+$", ""))
+    key = F.lower(F.regexp_replace(F.col("Name"), r"(?U)^\s+|\s+$", ""))
     return (
         products.groupBy(key.alias("NameKey"))
         .agg(F.count(F.lit(1)).alias("Products"), F.min(F.col("ProductID").cast("bigint")).alias("FirstProductId"))
@@ -186,15 +187,15 @@ def headers_null_quarantine(headers: DataFrame, clean_path: str | None = None,
 
     When paths are given, clean orders are written to the staging mirror at
     ``clean_path`` and quarantined ones, with their reason, at
-    ``quarantine_path``. The reason is computed in the scan, so the repeat
-    removal and both writes share one pass.
+    ``quarantine_path``. Repeats are removed on the four fixed-width columns,
+    before the reason's text is built.
     """
     reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in HEADER_REQUIRED])
     rows = distinct_orders(headers.select(
-        F.col("SalesOrderID").cast("bigint"), "OrderDate", "SubTotal", "TaxAmt", "Freight",
-        reason.alias("NullColumns")))
+        F.col("SalesOrderID").cast("bigint"), "OrderDate", "SubTotal", "TaxAmt", "Freight")
+    ).withColumn("NullColumns", reason)
     if clean_path is not None and quarantine_path is not None:
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
         table_overwrite(rows.where(F.col("NullColumns") == "").drop("NullColumns"), clean_path)
         table_overwrite(rows.where(F.col("NullColumns") != ""), quarantine_path)
     return rows.where(F.col("NullColumns") != "").select("SalesOrderID", "NullColumns")

@@ -11,12 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart import schemas
 from salesmart.functions import messages as msg
 from salesmart.functions.calendar import date_key
 from salesmart.functions.orders import order_day, total_due, ts_literal
-from salesmart.operators.ids import assign_ids
 from salesmart.operators.orders import (
     distinct_orders,
     lookup_date_id,
@@ -29,7 +29,8 @@ from salesmart.operators.quality import check_rows
 from salesmart.operators.sizing import broadcast_if_small
 from salesmart.operators.update import load_time
 from salesmart.plans.audit import AuditTrail
-from salesmart.sinks.tables import clear_periods, fact_load, read_or_empty, table_overwrite
+from salesmart.session import checkpointed
+from salesmart.sinks.tables import clear_periods, fact_load, max_id, read_or_empty, reserve_ids, table_overwrite
 from salesmart.warehouse import Warehouse
 
 
@@ -48,62 +49,40 @@ def _written_rows(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
-def _year_of(date_id):
-    return (date_id / 10000).cast("int")
-
-
 def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode: str = "replace",
                      now: dt.datetime | None = None, replace_range: tuple[int, int] | None = None) -> int:
     """Check and load (DateId, TotalRevenue) rows into the daily mart; return the rows loaded.
 
-    Nulls, duplicate days and widths are checked before anything is written.
-    New rows get ids after the mart's largest id, in DateId order. The daily
-    fact has one row per day whatever the order volume, so its rows are
-    ranked in one task and the whole mart is small enough to read in full.
-
-    The mart is stored partitioned by Year (a year holds at most 366 rows),
-    so reading it never lists thousands of one-row folders. ``replace``
-    rewrites each touched year from its kept rows plus the new ones: the
-    days present in ``rows`` - and, with ``replace_range`` = (first, end)
-    DateIds, every day in that range - are replaced; other days keep their
-    rows, ids and stamps; a year left with no rows is emptied. The new
-    content is checkpointed before the write, so the swap never reads the
-    files it replaces. ``append`` adds rows, so a rerun duplicates its days.
+    Nulls and duplicate days are checked before anything is written. New rows
+    get ids after the mart's largest id, in DateId order. There is one row
+    per day whatever the order volume, so they are numbered on the driver.
+
+    The mart is partitioned by DateId. ``replace`` swaps in exactly the days
+    in ``rows``; a load that breaks off can leave only those days undone, and
+    running it again restores them. With ``replace_range`` = (first, end)
+    DateIds, days of that range without a new row are emptied. ``append``
+    adds rows, so a rerun duplicates its days.
     """
-    existing = read_or_empty(spark, mart_path, schemas.DAILY_FACT_STORED)
-    start = int(existing.agg(F.max("Id")).first()[0] or 0)
-    # The new rows are computed once and kept (one row per day): the plan
-    # below uses them in three places that do not share an exchange.
-    new = (assign_ids(rows.select("DateId", "TotalRevenue"), ["DateId"], start=start, bounded=True)
-           .withColumn("InsertDate", load_time(now))
-           .withColumn("Year", _year_of(F.col("DateId")))
-           .checkpoint(eager=True))
-    # One row per day: collected to check on the driver and to list the touched years.
-    new_rows = new.collect()
-    loaded = check_rows(new_rows, "sales.order_revenue_daily", schemas.REQUIRED["DAILY_FACT"],
-                        key="DateId" if mode == "replace" else "Id")
-    if mode == "append":
-        fact_load(new, mart_path, ["Year"], "append")
-        return loaded["rows"]
-    replaced = F.col("_new").isNotNull()
+    start = max_id(spark, mart_path, schemas.DAILY_FACT)
+    found = sorted(rows.select("DateId", "TotalRevenue").collect(), key=lambda r: (r["DateId"] is None, r["DateId"]))
+    numbered = [{"Id": start + i, **r.asDict()} for i, r in enumerate(found, 1)]
+    check_rows(numbered, "sales.order_revenue_daily", ["Id", "DateId", "TotalRevenue"],
+               key="DateId" if mode == "replace" else "Id")
+    if numbered:
+        schema = T.StructType(schemas.DAILY_FACT.fields[:3])
+        new = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in numbered], schema)
+        reserve_ids(spark, mart_path, start + len(numbered))
+        # Some tasks share the many small files of a long history.
+        fact_load(new.withColumn("InsertDate", load_time(now)).repartition(1 + len(numbered) // 64, "DateId"),
+                  mart_path, ["DateId"], mode, presorted=True)
     if replace_range is not None:
-        replaced = replaced | ((F.col("DateId") >= replace_range[0]) & (F.col("DateId") < replace_range[1]))
-    flagged = (existing.join(new.select("DateId", F.lit(True).alias("_new")), "DateId", "left")
-               .withColumn("_replaced", replaced).drop("_new"))
-    touched = new.select("Year").unionByName(flagged.where("_replaced").select("Year")).distinct()
-    # Every touched year, with its kept and new rows (a year left empty keeps one null row).
-    content = (
-        flagged.where(~F.col("_replaced")).drop("_replaced")
-        .unionByName(new)
-        .join(touched, "Year", "right")
-        .checkpoint(eager=True)
-    )
-    rows_by_year = {r["Year"]: r["n"] for r in
-                    content.groupBy("Year").agg(F.count("DateId").alias("n")).collect()}
-    fact_load(content.where(F.col("DateId").isNotNull()), mart_path, ["Year"], "replace")
-    clear_periods(spark, mart_path, schemas.DAILY_FACT_STORED, ["Year"],
-                  [(y,) for y, n in sorted(rows_by_year.items()) if n == 0])
-    return loaded["rows"]
+        days = {r["DateId"] for r in found}
+        stored = (read_or_empty(spark, mart_path, schemas.DAILY_FACT)
+                  .where((F.col("DateId") >= replace_range[0]) & (F.col("DateId") < replace_range[1]))
+                  .select("DateId").distinct().collect())  # at most one row a day
+        clear_periods(spark, mart_path, schemas.DAILY_FACT, ["DateId"],
+                      [(r["DateId"],) for r in stored if r["DateId"] not in days])
+    return len(numbered)
 
 
 def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse: Warehouse,
@@ -180,11 +159,12 @@ def revenue_day_for_run(run_dates: DataFrame, run_day) -> dt.date:
     return value
 
 
-def order_revenue_daily_job(spark: SparkSession, headers: DataFrame, run_dates: DataFrame, run_day,
+def order_revenue_daily_job(spark: SparkSession, headers: DataFrame, run_dates: DataFrame, run_day: object | None,
                             warehouse: Warehouse, **kwargs) -> dict[str, int]:
     """The scheduled step: map the run day through the run-date map, then run
-    the daily load for that day. An unmapped run day fails before any write."""
-    day = revenue_day_for_run(run_dates, run_day)
+    the daily load for that day. ``run_day`` None means today. An unmapped run
+    day fails before any write."""
+    day = revenue_day_for_run(run_dates, run_day or dt.date.today())
     return order_revenue_daily(spark, headers, day, warehouse, **kwargs)
 
 
@@ -212,7 +192,7 @@ def order_revenue_backfill(spark: SparkSession, headers: DataFrame, start, end,
 
 def read_daily_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     """The daily mart's rows: Id, DateId, TotalRevenue, InsertDate."""
-    return read_or_empty(spark, mart_path, schemas.DAILY_FACT_STORED).select(
+    return read_or_empty(spark, mart_path, schemas.DAILY_FACT).select(
         *[f.name for f in schemas.DAILY_FACT.fields])
 
 
@@ -258,9 +238,8 @@ def merge_new_orders(spark: SparkSession, mart_path: str, new_headers: DataFrame
     counted once, so a repeat delivered again adds nothing) and replaces its
     mart row; other days keep theirs. Returns the number of days rewritten.
     """
-    touched = (new_headers.where(F.col("OrderDate").isNotNull())
-               .select(order_day(F.col("OrderDate")).alias("Day")).distinct()
-               .checkpoint(eager=True))
+    touched = checkpointed(new_headers.where(F.col("OrderDate").isNotNull())
+                           .select(order_day(F.col("OrderDate")).alias("Day")).distinct())
     span = touched.agg(F.min("Day"), F.max("Day")).first()
     if span[0] is None:
         return 0

@@ -30,6 +30,7 @@ from salesmart.operators.orders import distinct_orders, order_days, revenue_by_d
 from salesmart.operators.orders import lookup_date_id as lookup_date_id_op
 from salesmart.operators.orders import orders_for_day as orders_for_day_op
 from salesmart.operators.quality import (
+    DataQualityError,
     conform_to_schema as conform_op,
     not_null_violations as not_null_op,
     primary_key_violations as pk_op,
@@ -38,10 +39,10 @@ from salesmart.operators.quality import (
 from salesmart.operators.spine import date_spine as date_spine_op
 from salesmart.operators.spine import day_span
 from salesmart.operators.update import stamp_insert_date as stamp_op
-from salesmart.plans import audit, products, reports, replay, revenue
+from salesmart.plans import audit, customers, products, reports, replay, revenue, scheduled
 from salesmart.plans import calendar as calendar_plan
 from salesmart.plans.month_lines import read_month_lines, refresh_month_lines
-from salesmart.session import new_run_folder
+from salesmart.session import checkpointed, new_run_folder
 from salesmart.sinks.tables import read_or_empty, stage_append as stage_append_op
 from salesmart.sinks.tables import table_overwrite as table_overwrite_op
 from salesmart.sources.tables import (
@@ -348,8 +349,8 @@ def fact_load_append(spark: SparkSession, folder: str) -> DataFrame:
 def _load_march_twice(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     """Load every day of March 2013 with orders into an empty mart, then again."""
     wh = fresh_warehouse(spark, f"fact_load_{mode}")
-    daily = revenue_by_day(headers(spark, folder), dt.date(2013, 3, 1), dt.date(2013, 4, 1)).select(
-        "DateId", "TotalRevenue").checkpoint(eager=True)
+    daily = checkpointed(revenue_by_day(headers(spark, folder), dt.date(2013, 3, 1), dt.date(2013, 4, 1)).select(
+        "DateId", "TotalRevenue"))
     revenue.load_daily_facts(spark, daily, wh.daily_fact, mode)
     revenue.load_daily_facts(spark, daily, wh.daily_fact, mode)
     return revenue.read_daily_mart(spark, wh.daily_fact)
@@ -467,8 +468,8 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 def stage_append(spark: SparkSession, folder: str) -> DataFrame:
     """March 2013 product totals appended twice to a staging table and read back: every row twice."""
     wh = fresh_warehouse(spark, "stage_append")
-    rows = products.period_product_totals(headers(spark, folder), raw_details(spark, folder),
-                                          product_list(spark, folder), 2013, 3).checkpoint(eager=True)
+    rows = checkpointed(products.period_product_totals(headers(spark, folder), raw_details(spark, folder),
+                                                       product_list(spark, folder), 2013, 3))
     stage_append_op(rows, wh.monthly_transform)
     stage_append_op(rows, wh.monthly_transform)
     return spark.read.parquet(wh.monthly_transform).select(
@@ -607,7 +608,7 @@ def audited_failure(spark: SparkSession, folder: str) -> DataFrame:
     wh = fresh_warehouse(spark, "audited_failure")
     try:
         revenue.order_revenue_daily(spark, headers(spark, folder), EMPTY_DAY, wh)
-    except Exception:
+    except DataQualityError:
         pass  # the failure is the subject: the log and the untouched mart show it
     return _log_of(spark, wh)
 
@@ -618,7 +619,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     h = headers(spark, folder)
     try:
         revenue.order_revenue_daily(spark, h, DAILY_DAY, wh)
-    except Exception:
+    except DataQualityError:
         pass  # a day without orders reports its extract count only
     products.top_products_monthly(spark, h, raw_details(spark, folder), product_list(spark, folder),
                                   MONTHLY_RUN_DATE, wh)
@@ -669,3 +670,31 @@ def order_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_folder(spark, "order_lines_by_month") + "/stg_extract/order_lines_by_month"
     refresh_month_lines(spark, raw_headers(spark, folder), raw_details(spark, folder), path)
     return read_month_lines(spark, path)
+
+
+# ---------------------------------------------------------------- customers and baskets
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by month of first order: how many order again in each later month, and their revenue."""
+    return customers.cohort_retention(raw_headers(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and revenue."""
+    return customers.rfm_scores(raw_headers(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that at least ten orders hold, and how much more often than chance."""
+    return customers.bought_together(raw_headers(spark, folder), raw_details(spark, folder), product_list(spark, folder))
+
+
+def product_revenue_with_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly product revenue with each order's tax and freight spread over its products."""
+    return customers.revenue_with_charges(headers(spark, folder), raw_details(spark, folder))
+
+
+def scheduled_warehouse_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight days of scheduled loads into one warehouse, the first day's run again at the end, and what each run left."""
+    days = [dt.date(2020, 11, 24) + dt.timedelta(days=i) for i in range(8)]
+    return scheduled.run_days(spark, folder, fresh_warehouse(spark, "scheduled_warehouse_runs"), [*days, days[0]])

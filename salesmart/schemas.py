@@ -63,9 +63,6 @@ DAILY_FACT = _schema(
     ("InsertDate", TS),
 )
 
-# The daily mart as stored: the fact columns plus the Year partition column.
-DAILY_FACT_STORED = T.StructType(DAILY_FACT.fields + [T.StructField("Year", T.IntegerType(), True)])
-
 MONTHLY_EXTRACT = _schema(
     ("Id", T.LongType()),
     ("ProductId", T.LongType()),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic (overflow and bad casts raise
 # instead of producing nulls), adaptive execution with skew-join splitting and
@@ -19,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The daily mart has a folder a day; the driver lists some years of them faster than a job does.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
@@ -47,14 +50,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     When the session has none, one is set under the session's warehouse
-    directory (itself a shared location on a cluster), so checkpoints and
-    scratch tables never land on a machine-local temporary folder.
+    directory. On a cluster that must be shared storage too: a folder on the
+    machine's own disk is refused, since executors elsewhere cannot read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"{warehouse} is on one machine: set spark.checkpoint.dir to a folder that "
+                             "the driver and all executors share")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
@@ -62,6 +68,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, on any session."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run's tables."""
     return f"{shared_root(spark)}/salesmart/{name}-{uuid.uuid4().hex}"

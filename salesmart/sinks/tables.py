@@ -5,8 +5,8 @@ revenue, Year and Month for product totals). Replacing a period is a dynamic
 partition overwrite: Spark writes the new files to a staging folder and swaps
 in only the partitions present in the new rows, so other periods are never
 touched and rerunning a period replaces it instead of duplicating it. There
-are no multi-file transactions: a crash during the swap can leave a period
-missing or stale until the period is run again, and rerunning is always safe.
+are no multi-file transactions: a crash during the swap can leave a loaded
+period missing or stale until that load is run again, but no other period.
 """
 
 from __future__ import annotations
@@ -28,6 +28,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def newest_complete(spark: SparkSession, path: str) -> int | None:
+    """The largest number that names a completely written table in the folder ``path``, if any."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+    return max((int(n) for n in names if n.isdigit() and path_exists(spark, f"{path}/{n}/_SUCCESS")), default=None)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path`` with the declared schema, or no rows if it does not exist."""
     if not path_exists(spark, path):

@@ -13,11 +13,8 @@ is idempotent.
 The aggregation needs no watermark: a late order simply updates its day.
 Exact deduplication keeps every order id in state, so its state grows with
 the number of orders; the session settings put it in the RocksDB state
-store (local disk plus checkpoints, not the executor heap). When repeats are
-known to arrive within a bounded time of the first delivery (``repeat_horizon``,
-e.g. "30 days"), deduplication keeps ids only that long after their arrival
-(ModifiedDate), which bounds the state; a repeat arriving later than that
-would be counted again.
+store (local disk plus checkpoints, not the executor heap). No order is ever
+too late to count.
 """
 
 from __future__ import annotations
@@ -32,29 +29,22 @@ from salesmart.functions.orders import order_day, total_due
 from salesmart.plans.revenue import load_daily_facts
 
 # The header columns the stream reads; files may carry more.
-STREAM_COLUMNS = ["SalesOrderID", "OrderDate", "SubTotal", "TaxAmt", "Freight", "ModifiedDate"]
+STREAM_COLUMNS = ["SalesOrderID", "OrderDate", "SubTotal", "TaxAmt", "Freight"]
 
 
-def daily_revenue_updates(orders: DataFrame, repeat_horizon: str | None = None) -> DataFrame:
+def daily_revenue_updates(orders: DataFrame) -> DataFrame:
     """Streaming plan: per order day, the running revenue of distinct orders."""
     per_order = orders.where(F.col("OrderDate").isNotNull()).select(
         F.col("SalesOrderID").cast("bigint").alias("SalesOrderID"),
         order_day(F.col("OrderDate")).alias("Day"),
         total_due(F.col("SubTotal"), F.col("TaxAmt"), F.col("Freight")).alias("TotalDue"),
-        # Watermarks need a zoned timestamp; the arrival time is read as UTC.
-        F.col("ModifiedDate").cast("timestamp").alias("Arrived"),
     )
-    if repeat_horizon:
-        per_order = (per_order.withWatermark("Arrived", repeat_horizon)
-                     .dropDuplicatesWithinWatermark(["SalesOrderID"]))
-    else:
-        per_order = per_order.dropDuplicates(["SalesOrderID"])
-    return per_order.groupBy("Day").agg(F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue"))
+    return per_order.dropDuplicates(["SalesOrderID"]).groupBy("Day").agg(F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue"))
 
 
 def order_revenue_stream(spark: SparkSession, source_dir: str, schema: T.StructType, mart_path: str,
                          checkpoint_path: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, repeat_horizon: str | None = None) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Start the stream from ``source_dir`` into the daily mart at ``mart_path``.
 
     ``schema`` is the schema of the arriving files. With ``available_now``
@@ -71,7 +61,7 @@ def order_revenue_stream(spark: SparkSession, source_dir: str, schema: T.StructT
         load_daily_facts(batch.sparkSession, rows, mart_path, "replace")
 
     writer = (
-        daily_revenue_updates(orders, repeat_horizon).writeStream
+        daily_revenue_updates(orders).writeStream
         .outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(write_changed_days)
