@@ -198,7 +198,8 @@ def read_packages(paths: DataFrame) -> DataFrame:
                 if rows:
                     yield _batch(rows, names)
 
-    return paths.repartition(F.col("path")).mapInArrow(read, schema)
+    # A task for each package: by size alone, the short list of paths would go to one.
+    return paths.repartition(max(1, paths.count())).mapInArrow(read, schema)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
