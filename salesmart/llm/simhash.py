@@ -158,13 +158,13 @@ def _links(keys: np.ndarray, values: np.ndarray, max_bits: int) -> tuple[np.ndar
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
-def links(distinct: DataFrame, max_bits: int, blocks: int = 3, take: int = 1,
+def links(distinct: DataFrame, max_bits: int, blocks: int = 6, take: int = 2,
           anchor_rows: int = 200_000) -> DataFrame:
     """Pairs of fingerprints (a < b) within ``max_bits`` bits, enough to connect every group.
 
     More blocks, of which more are taken, make more copies of a fingerprint
-    but finer anchors: 3 and 1 suit up to some hundred million different
-    fingerprints, 6 and 3 more. An anchor with more than ``anchor_rows`` rows
+    but finer anchors: 6 and 2 suit up to about a billion different
+    fingerprints, 7 and 3 more. An anchor with more than ``anchor_rows`` rows
     is dealt out in parts, each pair of parts to a task of its own.
     """
     members = at_anchors(distinct, max_bits, blocks, take)
@@ -232,8 +232,8 @@ def components(edges: DataFrame) -> DataFrame:
         before = after
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, blocks: int = 3,
-                    take: int = 1, anchor_rows: int = 200_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, blocks: int = 6,
+                    take: int = 2, anchor_rows: int = 200_000) -> DataFrame:
     """Group the documents whose fingerprints a chain of links of ``max_bits`` bits connects.
 
     Returns doc_id, fingerprint (bigint) and component_id, the smallest doc_id

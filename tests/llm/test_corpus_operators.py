@@ -49,7 +49,7 @@ def test_anchors_meet_all_near_fingerprints(spark):
             values.add(value)
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     want = near_groups(sorted(values), 4)
-    for options in ({}, {"blocks": 6, "take": 2}, {"anchor_rows": 3}):
+    for options in ({}, {"blocks": 3, "take": 1}, {"anchor_rows": 3}):
         member = {row["node"]: row["component"] for row in simhash.components(simhash.links(frame, 4, **options)).collect()}
         got = {frozenset(v for v in values if member.get(v, v) == k) for k in {member.get(v, v) for v in values}}
         assert got == want
