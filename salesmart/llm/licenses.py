@@ -5,10 +5,15 @@ the words that occur once in both are anchors, the longest run of anchors in
 the same order in both is kept, and the gaps between them are aligned in the
 same way. The aligned share of the notice's words is its coverage, so small
 edits lower it a little instead of hiding the notice.
+
+Licences often differ by a word or a version number in otherwise equal
+notices. Such words stand in braces in a notice, and must be in the text
+unchanged and side by side.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -70,12 +75,22 @@ def align(text: list, notice: list) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def telling_words(notice: str) -> list[range]:
+    """The places of the words in braces, a range for each pair."""
+    found = []
+    for part in re.finditer(r"\{(.*?)\}", notice):
+        first = len(words_of(notice[:part.start()]))
+        found.append(range(first, first + len(words_of(part[1]))))
+    return found
+
+
 class Notices:
     """Notices ready to be looked for in many texts."""
 
     def __init__(self, known: tuple[tuple[str, str], ...]):
         lowered = pc.utf8_lower(pa.array([text for _, text in known], pa.large_string()))
         self.names, self.words = [name for name, _ in known], [words_of(text) for text in lowered.to_pylist()]
+        self.telling = [telling_words(text) for _, text in known]
         scan = scan_words(lowered, _IN_WORD, _CODES)
         self.hashes = [np.unique(scan.hashes[a:b]) for a, b in zip(scan.first, scan.first[1:])]
 
@@ -85,7 +100,7 @@ class Notices:
         scan = scan_words(texts, _IN_WORD, _CODES)
         text_of = np.repeat(np.arange(len(texts)), np.diff(scan.first))
         split: dict[int, list[bytes]] = {}
-        for name, notice, hashes in zip(self.names, self.words, self.hashes):
+        for name, notice, telling, hashes in zip(self.names, self.words, self.telling, self.hashes):
             size = len(notice)
             # Blocks of twice the notice's length, half overlapping, hold any place of it whole. Only
             # those with enough of its words can cover it.
@@ -95,17 +110,29 @@ class Notices:
             row = np.repeat(rows, number)
             start = scan.first[row] + size * (np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number))
             end = np.minimum(start + 2 * size, scan.first[row + 1])
-            last = (-1, -1)
+            best = None
             for i in np.flatnonzero(shared[end] - shared[start] >= coverage * size).tolist():
                 at, begin = int(text_of[start[i]]), int(start[i] - scan.first[row[i]])
                 if at not in split:
                     split[at] = words_of(texts[at].as_py())
                 pairs = align(split[at][begin:begin + 2 * size], notice)
-                if len(pairs) >= coverage * size:
-                    place = (begin + pairs[0][0], begin + pairs[-1][0] + 1)
-                    if (at, place[0]) >= last:  # else the block before had it
-                        yield at, name, len(pairs) / size, *place
-                        last = (at, place[1])
+                if len(pairs) < coverage * size or not _together(pairs, telling):
+                    continue
+                place = (at, name, len(pairs) / size, begin + pairs[0][0], begin + pairs[-1][0] + 1)
+                if best and best[0] == at and place[3] < best[4]:  # two blocks hold parts of one place
+                    best = max(best, place, key=lambda found: found[2])
+                else:
+                    if best:
+                        yield best
+                    best = place
+            if best:
+                yield best
+
+
+def _together(pairs: list[tuple[int, int]], telling: list[range]) -> bool:
+    """Whether the alignment has all telling words, each range of them side by side."""
+    place = {j: i for i, j in pairs}
+    return all(place.get(j, -1) == place.get(words[0], -2) + j - words[0] for words in telling for j in words)
 
 
 @lru_cache(maxsize=1)
@@ -120,7 +147,7 @@ def license_notices(docs: DataFrame, known: tuple[tuple[str, str], ...] | None =
 
     Words are letters and digits in lower case, counted from 0. ``known``
     holds (licence, notice) pairs, by default those that come with the
-    library. Null and empty texts hold none. Where two notices of one licence
+    library; braces in a notice mark words that may not differ. Null and empty texts hold none. Where two notices of one licence
     cover the same words, both are returned. Rows that repeat are reported
     each; other columns are ignored.
     """
