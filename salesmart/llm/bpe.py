@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -141,11 +140,6 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(content: bytes) -> ByteBPE:
-    return ByteBPE(read_ranks(content))
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, with_decoded: bool = False) -> DataFrame:
     """The token ids of every document, and on request the bytes they decode to.
 
@@ -164,7 +158,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, with_decoded: bool = False) -
         schema += ", decoded binary"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(content)
+        tokenizer = ByteBPE(read_ranks(content))  # one a task, so its caches end with it
         for batch in batches:
             for part in slices(batch):
                 ids = [tokenizer.encode(text or "") for text in part.column("text").to_pylist()]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.wordscan import powers
+from salesmart.llm.wordscan import powers, slices
 
 WINDOW = 32
 STEP = 16
@@ -30,7 +30,7 @@ TABLE_BITS = 20
 RUN_LENGTHS = (4, 5, 6)
 FOLDS = 3
 PRIOR_DOCUMENTS = 10.0
-CHUNK_CHARS = 400_000
+CHUNK_CHARS = 100_000
 
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0x2C1B3C6D], np.uint32)
 
@@ -308,10 +308,10 @@ def score_documents(docs: DataFrame, model: tuple[np.ndarray, Network]) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(score(texts, weights, network), pa.float64())],
-                ["doc_id", "score"])
+            for part, texts in slices(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(score(texts.to_pylist(), weights, network), pa.float64())],
+                    ["doc_id", "score"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_id}, score double")
@@ -323,7 +323,7 @@ def without_toxic(docs: DataFrame, model: tuple[np.ndarray, Network], threshold:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            yield batch.filter(pa.array(score(texts, weights, network) < threshold, pa.bool_()))
+            for part, texts in slices(batch):
+                yield part.filter(pa.array(score(texts.to_pylist(), weights, network) < threshold, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
