@@ -2,9 +2,12 @@
 
 Fixed cut-offs suit one kind of text and fail others. Here each document gets
 a few ratios, a mergeable quantile sketch (KLL) gathers each ratio for every
-language and source, and a document fails where it lies far outside the
-middle half of its own group. Groups of few documents take the sketch of
-their language, merged from those of its sources.
+language and source, and a document fails where it stands apart from its own
+group. The group's range starts at its middle half and follows the tail
+quantiles outwards for as long as they go on without a gap. So a source in
+which some documents naturally repeat themselves keeps them, while junk that
+makes up several percent of a source doesn't widen the range. Groups of few
+documents take the sketch of their language, merged from those of its sources.
 """
 
 from __future__ import annotations
@@ -27,9 +30,10 @@ _CONTINUES = np.arange(256) & 0xC0 == 0x80  # bytes that go on with a character
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: What is compared within a group, and the least distance from the middle half that can fail a
-#: document, so that groups of nearly equal texts don't lose those that differ a little.
-RATIOS = {"word_length": 2.0, "symbols": 0.1, "repeats": 0.3, "dup_lines": 0.2}
+#: What is compared within a group, and the least distance that counts as a gap, so that groups of
+#: nearly equal texts don't lose those that differ by a stray symbol or a phrase said twice.
+RATIOS = {"word_length": 0.5, "symbols": 0.05, "repeats": 0.05, "dup_lines": 0.05}
+TAIL = (0.75, 0.8, 0.85, 0.9, 0.925, 0.95, 0.97, 0.98, 0.99)  # the lower tail mirrors it
 
 
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -112,9 +116,12 @@ def thresholds(rows: DataFrame, least_rows: int, spread: float) -> DataFrame:
     limits = []
     for name, least in RATIOS.items():
         sketch = F.when(F.col("rows") < least_rows, F.col(f"all_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(spread * (high - low), F.lit(least))
-        limits.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name))
+        below, above = (F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, ranks)))
+                        for ranks in ([1 - q for q in TAIL], TAIL))
+        gap = F.greatest(spread * (above[0] - below[0]), F.lit(least))
+        low, high = (F.aggregate(tail, tail[0], lambda end, x: F.when(F.abs(x - end) <= gap, x).otherwise(end))
+                     for tail in (below, above))
+        limits.append(F.struct((low - gap).alias("low"), (high + gap).alias("high")).alias(name))
     return stored(groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits), "limits")
 
 
@@ -124,8 +131,9 @@ def judge(docs: DataFrame, least_words: int = 20, most_repeats: int = 30, least_
 
     A document of fewer than ``least_words`` words, or with over
     ``most_repeats`` percent of its words in repeated windows, fails at once
-    and takes no part in the sketches. Of the others, one is kept if every
-    ratio lies within ``spread`` times the width of its group's middle half.
+    and takes no part in the sketches. Of the others, one is kept if no ratio
+    is a gap away from its group's range. A gap is ``spread`` times the width
+    of the group's middle half, or the least distance in ``RATIOS``.
 
     A null or empty text has no words and fails. Null languages and sources
     are groups of their own. Rows that repeat are judged each; other columns
