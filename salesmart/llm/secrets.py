@@ -3,7 +3,8 @@
 A key that many owners have is an example from some manual. One that a single
 owner has may open a door. So each candidate's hash is counted over distinct
 repositories and owners of the whole corpus, and that decides what a
-candidate is: ``copied`` or ``live``. The same count admits further
+candidate is: ``copied`` or ``live``. Copies of one text count once, since a
+copied document doesn't make its credentials examples. The same count admits further
 candidates: long random-looking keys without a telling name beside them count
 as secrets only where they are not widely copied.
 """
@@ -25,7 +26,8 @@ PATTERNS = {
 #: What every text with an assignment has; several times faster to look for than the whole pattern.
 ASSIGN_HINT = r"[PpSsTtAa](?i:assword|asswd|ecret|oken|pi_?key)"
 RANDOM_KEY = 3  # the kind that counts only where it is not widely copied
-COPIED_OWNERS = 3
+COPIED_OWNERS = 10
+COPIED_REPOSITORIES = 15
 
 _SPAN = "struct<start:int,kind:int,end:int,hash:string>"
 SPANS = "array<struct<start:int,kind:string,end:int,copied:boolean,owners:bigint,repositories:bigint>>"
@@ -77,27 +79,31 @@ def candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, owner: Column | None = None, repository: Column | None = None,
-                 copied_owners: int = COPIED_OWNERS) -> DataFrame:
+                 copied_owners: int = COPIED_OWNERS, copied_repositories: int = COPIED_REPOSITORIES) -> DataFrame:
     """The secrets of every row: doc_id, text_hash and spans, an array of
     (start, kind, end, copied, owners, repositories) by start, then kind.
 
     Places are code points, the end exclusive. ``copied`` marks values that at
-    least ``copied_owners`` owners have. ``repository`` names one within its
-    owner. By default a document's owner is its source, and its repository
+    least ``copied_owners`` owners have, in ``copied_repositories``
+    repositories or more. Both are counted over distinct texts, each with one
+    of its owners. ``repository`` names one within its owner. By default a document's owner is its source, and its repository
     the source's part in one language. A null text has no secrets, and null
     owners count as one. Rows that repeat are returned each; other columns
     are ignored.
     """
     rows = candidates(docs, F.col("source") if owner is None else owner,
                       F.col("lang") if repository is None else repository)
-    some = rows.where(F.size("spans") > 0).select("row", "owner", "repository", F.explode("spans").alias("span"))
-    # Each value once for every repository, then for every owner: a value that a
-    # third of all rows hold is down to one row a task before it is shuffled.
+    some = rows.where(F.size("spans") > 0).select(
+        "row", "text_hash", "owner", "repository", F.explode("spans").alias("span"))
+    # Each value once for every text, then for every repository, then for every owner: a value
+    # that a third of all rows hold is spread over all tasks until only its repositories are left.
     spread = stored(
-        some.groupBy(F.col("span.hash").alias("hash"), "owner", "repository").count()
+        some.groupBy(F.col("span.hash").alias("hash"), "text_hash")
+        .agg(F.min(F.struct("owner", "repository")).alias("home"))
+        .groupBy("hash", F.col("home.owner").alias("owner"), F.col("home.repository").alias("repository")).count()
         .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
         .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")), "spread")
-    copied = F.col("owners") >= copied_owners
+    copied = (F.col("owners") >= copied_owners) & (F.col("repositories") >= copied_repositories)
     names = F.array(*map(F.lit, PATTERNS))
     judged = (
         some.join(spread, F.col("span.hash") == F.col("hash"))
