@@ -65,11 +65,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .where("`from` <> `to` and `from` <> '' and `to` <> ''").groupBy("from", "to").agg(F.sum("links").alias("links")))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, rounds: int) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, precision: float) -> DataFrame:
     """Trust and distrust of every reached host: host, trust, distrust.
 
     ``seeds`` has host, kind (``trust`` or ``distrust``) and weight. Both
-    kinds run at once, distrust over the reversed edges.
+    kinds run at once, distrust over the reversed edges, until a round reaches
+    no new host and changes all ranks together by at most ``precision``.
     """
     both = edges.select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("from").alias("host"), "to", "links"),
@@ -83,16 +84,24 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int) -> DataFrame:
     start = stored(seeds.join(F.broadcast(total), "kind").select(
         "kind", "host", (F.col("weight") / F.col("total")).alias("rank")), "ranks")
     ranks = start
-    for _ in range(rounds):
+    while True:
         moved = edges.join(ranks, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("share") * F.col("rank")).alias("rank"))
         kept = start.withColumn("rank", (1 - DAMPING) * F.col("rank"))
-        ranks = stored(moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
+        new = moved.unionByName(kept).withColumn("before", F.lit(0.0))
+        old = ranks.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
+        ranks = stored(new.unionByName(old).groupBy("kind", "host").agg(
+            F.sum("rank").alias("rank"), F.sum("before").alias("before")), "ranks")
+        change, reached = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.count_if(F.col("before") == 0)).first()
+        if not reached and (change or 0) <= precision:
+            break
+        ranks = ranks.drop("before")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], rounds: int = 8, tolerance: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], precision: float = 1e-6,
+               tolerance: float = 1.0) -> DataFrame:
     """Verdict on every page's url: page_id, host, path, rule, verdict, trust, distrust.
 
     The longest rule that fits decides. Without one, the page is blocked if
@@ -107,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], rounds: int = 8,
     seeds = (ruled.where("host <> ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked"))
              .select("host", F.expr("if(allowed > 0.5, 'trust', if(blocked > 0.5, 'distrust', null))").alias("kind"),
                      F.lit(1.0).alias("weight")).where("kind is not null"))
-    trust = stored(propagate(edges, seeds, rounds), "trust").withColumnRenamed("host", "of_host")
+    trust = stored(propagate(edges, seeds, precision), "trust").withColumnRenamed("host", "of_host")
     suspect = F.coalesce(F.col("distrust") > tolerance * F.col("trust"), F.lit(False))
     return ruled.join(trust, F.col("host") == F.col("of_host"), "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),

@@ -183,3 +183,13 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert [found[4][k] for k in ("host", "path", "rule")] == ["friend.example", "", None]
     assert found[6]["host"] == found[7]["path"] == ""
     assert link_trust.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = spark.createDataFrame(
+        [(i, f"http://h{i}.example/", f'<a href="http://h{i - 1}.example/">') for i in range(1, 13)]
+        + [(0, "http://h0.example/", "")], "page_id long, url string, html string")
+    found = link_trust.judge_urls(pages, [("block", "h0.example/")], precision=0.1).collect()
+    assert {row["verdict"] for row in found} == {"block"}
+    ranks = {row["page_id"]: row["distrust"] for row in link_trust.judge_urls(pages, [("block", "h0.example/")]).collect()}
+    assert all(abs(ranks[i] - 0.15 * 0.85 ** i) < 1e-6 for i in range(12))
