@@ -36,6 +36,18 @@ _IN_WORD = np.frombuffer(_LETTERS, np.uint8) != 32
 _CODES = BYTE_CODES[np.frombuffer(_LETTERS, np.uint8)]
 
 
+#: What parts words beyond ASCII, and the scripts that are written without spaces.
+_BREAKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """Texts in lower case with spaces for Unicode white space and punctuation, and around each
+    character of scripts written without spaces, which so becomes a word."""
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _BREAKS, " ")
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+
+
 def words_of(text: str) -> list[bytes]:
     """The words of a text: letters and digits, A to Z in lower case."""
     return text.encode().translate(_LETTERS).split()
@@ -101,7 +113,7 @@ class Items:
     """Benchmark items with an index of their seeds."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], seed_words: int):
-        lowered = pc.utf8_lower(pa.array([text for _, text in items], pa.large_string()))
+        lowered = spaced(pa.array([text for _, text in items], pa.large_string()))
         self.items = [(item_id, words_of(text)) for (item_id, _), text in zip(items, lowered.to_pylist())]
         # Items shorter than a seed are seeds as a whole.
         self.holders = {min(seed_words, len(words)): defaultdict(set) for _, words in self.items if words}
@@ -116,7 +128,7 @@ class Items:
             self.filters[k][seeds >> np.uint64(64 - _FILTER_BITS)] = True
 
     def sharing(self, texts: pa.Array) -> dict[int, set[int]]:
-        """For each text, in lower case, that shares a seed with items: the numbers of those items."""
+        """For each text, as ``spaced`` gives it, that shares a seed with items: the numbers of those items."""
         scan, out = scan_words(texts, _IN_WORD, _CODES), defaultdict(set)
         for length, seeds in self.seeds.items():
             found = window_hashes(scan.hashes, length)
@@ -130,7 +142,7 @@ class Items:
 
     def leaks(self, texts: pa.Array, coverage: float, tile_words: int) -> Iterator[tuple[int, int, float, int]]:
         """(row, item, covered share, tiles) of each item that a text covers far enough."""
-        texts = pc.utf8_lower(texts)
+        texts = spaced(texts)
         for row, numbers in sorted(self.sharing(texts).items()):
             words = words_of(texts[row].as_py())
             for number in sorted(numbers):
