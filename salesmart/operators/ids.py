@@ -25,9 +25,15 @@ from salesmart.session import checkpointed
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
+# Up to so many rows (some MB) are ranked in one task: sampling and two checkpoints would take longer.
+ONE_TASK_ROWS = 100_000
+
+# The ids that one load through unique_ids can take: 2**17 partitions of 2**33 rows.
+UNIQUE_ID_SPAN = 2**50
+
 
 def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 0,
-               id_column: str = "Id", partitions: int | None = None, bounded: bool = False,
+               id_column: str = "Id", partitions: int | None = None, rows: int | None = None,
                is_stored: bool = False) -> DataFrame:
     """Add ``id_column`` = ``start`` + the row's rank in ``order_by`` order.
 
@@ -35,14 +41,13 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 0,
     should form a unique key. ``start`` is the target table's largest id
     (0 for an empty table).
 
-    ``bounded`` is for inputs whose size is fixed by construction whatever
-    the data volume - one row per day of a range, the few events of one
-    run: they are ranked by one ``row_number`` window in a single task,
-    without the sampling and checkpoint passes of the distributed path.
+    ``rows`` is the row count where the caller knows it: up to
+    ``ONE_TASK_ROWS`` are ranked by one ``row_number`` window, without the
+    sampling and checkpoint passes of the distributed path.
     ``is_stored`` says that ``df`` is read from a table or a checkpoint with
     little work on top, so it may be read twice instead of being copied first.
     """
-    if bounded:
+    if rows is not None and rows <= ONE_TASK_ROWS:
         w = Window.orderBy(*order_by)
         return df.withColumn(id_column, (F.lit(int(start)) + F.row_number().over(w)).cast("bigint"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

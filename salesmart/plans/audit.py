@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import PySparkException
 
@@ -27,7 +27,8 @@ from salesmart.operators.ids import assign_ids
 from salesmart.operators.quality import any_of
 from salesmart.operators.update import load_time
 from salesmart.session import checkpointed
-from salesmart.sinks.tables import max_id, reserve_ids, stage_append
+from salesmart.sinks.tables import log_append
+from salesmart.sinks.versions import reserve_ids
 from salesmart.sources.tables import literal_rows
 
 REQUIRED_EVENT_FIELDS = ["RunId", "ServerName", "ProcessName", "ExecutingUser", "LogType", "Message"]
@@ -52,27 +53,20 @@ def log_run_context(events: DataFrame, fallback_process: str = msg.DAILY_PROCESS
 
 
 def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = ("RunId",),
-                   now: dt.datetime | None = None, bounded: bool = False) -> dict[str, int]:
+                   now: dt.datetime | None = None) -> dict[str, int]:
     """Append logger calls to the log table at ``log_path``.
 
     Rows identical in every column are repeat deliveries and are written
     once. A row with a null RunId, ServerName, ProcessName, ExecutingUser,
     LogType or Message is rejected and counted, never written. Names are cut
     to 50 characters, the message gets its type prefix and is cut to 4000.
-    Ids continue after the log's largest id without gaps, in ``order_by``
-    order. ``bounded`` marks a small input of fixed size (one run's events).
-    Returns the written and rejected counts.
+    Ids are this call's own, without gaps, in ``order_by`` order. Returns the
+    written and rejected counts.
     """
     spark = events.sparkSession
     rejected = any_of([F.col(c).isNull() for c in REQUIRED_EVENT_FIELDS])
-    calls = events.distinct().withColumn("_rejected", rejected)
-    if bounded:
-        # One run's events: the plan runs once, in the write, so count on the way.
-        seen = Observation("log_events")
-        calls = calls.observe(seen, F.count(F.lit(1)).alias("calls"), F.count_if("_rejected").alias("rejected"))
-    else:
-        calls = checkpointed(calls)
-        seen = None
+    calls = checkpointed(events.distinct().withColumn("_rejected", rejected))
+    stats = calls.agg(F.count_if(~F.col("_rejected")).alias("written"), F.count_if("_rejected").alias("rejected")).first()
     valid = calls.where(~F.col("_rejected")).select(
         *[c for c in order_by if c not in REQUIRED_EVENT_FIELDS],
         "RunId",
@@ -82,20 +76,11 @@ def log_etl_events(events: DataFrame, log_path: str, order_by: Sequence[str] = (
         "LogType",
         msg.prefixed_message(F.col("LogType"), F.col("Message")).alias("Message"),
     )
-    start = max_id(spark, log_path, schemas.ETL_LOG)
-    rows = assign_ids(valid, list(order_by), start=start, bounded=bounded,
-                      is_stored=not bounded).withColumn("InsertDate", load_time(now))
-    written = rows.select(*[f.name for f in schemas.ETL_LOG.fields])
-    if seen is not None:
-        # One run's events: a handful of literal rows, cheap to count before the write.
-        reserve_ids(spark, log_path, start + valid.count())
-        stage_append(written, log_path)
-        stats = seen.get
-    else:
-        stats = calls.agg(F.count(F.lit(1)).alias("calls"), F.count_if("_rejected").alias("rejected")).first()
-        reserve_ids(spark, log_path, start + int(stats["calls"] - stats["rejected"]))
-        stage_append(written, log_path)
-    return {"written": int(stats["calls"] - stats["rejected"]), "rejected": int(stats["rejected"])}
+    if stats["written"]:
+        rows = assign_ids(valid, list(order_by), start=reserve_ids(spark, log_path, stats["written"]),
+                          rows=stats["written"], is_stored=True).withColumn("InsertDate", load_time(now))
+        log_append(rows.select(*schemas.ETL_LOG.names), log_path)
+    return stats.asDict()
 
 
 @dataclass
@@ -134,7 +119,7 @@ class AuditTrail:
         """
         if not self.events:
             return {"written": 0, "rejected": 0}
-        start = max_id(self.spark, self.log_path, schemas.ETL_LOG)
+        start = reserve_ids(self.spark, self.log_path, len(self.events))
         written_at = dt.datetime.now()
         rows = [
             (start + i + 1, self.run_id, self.server_name[:msg.NAME_WIDTH], self.process_name[:msg.NAME_WIDTH],
@@ -142,17 +127,22 @@ class AuditTrail:
             for i, (_, log_type, message, _) in enumerate(self.events)
         ]
         self.events = []
-        reserve_ids(self.spark, self.log_path, start + len(rows))
-        stage_append(literal_rows(self.spark, rows, schemas.ETL_LOG), self.log_path)
+        log_append(literal_rows(self.spark, rows, schemas.ETL_LOG), self.log_path)
         return {"written": len(rows), "rejected": 0}
 
     def run(self, steps: Callable[["AuditTrail"], object]):
-        """Run ``steps(self)``; on failure log the first error once, then raise it."""
+        """Run ``steps(self)``; on failure log the first error once, then raise it.
+
+        An error that the log cannot take either is noted on the first one, which still reaches the caller.
+        """
         try:
             result = steps(self)
         except Exception as exc:
-            self.error(exc)
-            self.flush()
+            try:
+                self.error(exc)
+                self.flush()
+            except Exception as unlogged:
+                exc.add_note(f"The audit log could not be written: {unlogged}")
             raise
         self.flush()
         return result

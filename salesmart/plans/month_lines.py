@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from salesmart.functions.orders import ts_literal
 from salesmart.operators.lines import line_rows
 from salesmart.session import checkpointed
-from salesmart.sinks.tables import newest_complete, read_or_empty, stage_append, table_overwrite
+from salesmart.sinks.tables import read_or_empty, stage_append, table_overwrite
 
 MONTH_LINES = T.StructType([
     T.StructField("SalesOrderDetailID", T.LongType()),
@@ -55,15 +55,14 @@ def refresh_month_lines(spark: SparkSession, headers: DataFrame, details: DataFr
     Candidates are the newly arrived lines and the held ones (lines of newly
     arrived orders that came earlier are among the held ones). They are
     matched to orders (only order ids and dates are read), matched lines are
-    appended under their order's month, and the unmatched ones form a new
-    holding table beside the old one, so a refresh that breaks off loses none. Returns the matched and held line counts.
+    appended under their order's month, and the unmatched ones replace the
+    holding table in one step, so a refresh that breaks off loses none. Returns the matched and held line counts.
     """
     pending = f"{path}/{PENDING_DIR}"
-    held_before = newest_complete(spark, pending)
     new_lines = line_rows(_arrived(details, since))
     candidates = new_lines
-    if since is not None and held_before is not None:
-        candidates = candidates.unionByName(read_or_empty(spark, f"{pending}/{held_before}", PENDING))
+    if since is not None:
+        candidates = candidates.unionByName(read_or_empty(spark, pending, PENDING))
     candidates = candidates.dropDuplicates(["SalesOrderID", "SalesOrderDetailID"])
     if since is not None:
         # Only headers in the candidates' id range are read.
@@ -81,8 +80,8 @@ def refresh_month_lines(spark: SparkSession, headers: DataFrame, details: DataFr
         table_overwrite(matched.repartitionByRange("Year", "Month", "SalesOrderID"), path, ["Year", "Month"])
     else:
         stage_append(matched.repartitionByRange("Year", "Month", "SalesOrderID"), path, ["Year", "Month"])
-    # Beside the old holding table, which stays valid until this one is complete.
-    table_overwrite(held, f"{pending}/{0 if held_before is None else held_before + 1}")
+    # Last, so that a refresh that breaks off before it matches these lines again.
+    table_overwrite(held, pending)
     return {"matched": matched.count(), "held": held.count()}
 
 

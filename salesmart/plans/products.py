@@ -16,24 +16,24 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions import messages as msg
 from salesmart.functions.orders import order_date_key
-from salesmart.operators.ids import assign_ids, unique_ids
+from salesmart.operators.ids import UNIQUE_ID_SPAN, assign_ids, unique_ids
 from salesmart.operators.lines import join_products, lines_by_month, orders_in_month, product_totals
 from salesmart.operators.orders import to_date_value
 from salesmart.operators.quality import check_before_load
 from salesmart.operators.update import load_time
 from salesmart.plans.audit import AuditTrail
 from salesmart.plans.month_lines import read_month
-from salesmart.plans.revenue import _written_rows
+from salesmart.session import checkpointed
 from salesmart.sinks.tables import (
-    clear_periods,
-    fact_load,
-    max_id,
-    path_exists,
+    append_periods,
+    read_folders,
     read_or_empty,
-    reserve_ids,
+    replace_periods,
     stage_append,
+    staged,
     table_overwrite,
 )
+from salesmart.sinks.versions import reserve_ids
 from salesmart.warehouse import Warehouse
 
 # A month's orders up to this many rows are broadcast to the line scan.
@@ -105,37 +105,35 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
             month_orders = headers if calendar is None else orders_in_month(headers, calendar, year, month)
             lines = lines_by_month(month_orders, details, start, end, MONTH_ORDERS_BROADCAST_ROWS)
         named = join_products(lines, products)
-        first_id = max_id(spark, warehouse.monthly_extract, schemas.MONTHLY_EXTRACT) if as_written else 0
         # Staging ids only identify rows: unique in one pass, no ranking of the month's lines.
+        first_id = reserve_ids(spark, warehouse.monthly_extract, UNIQUE_ID_SPAN) if as_written else 0
         extract = (
             unique_ids(named, start=first_id)
             .select("Id", F.col("ProductID").alias("ProductId"), "ProductName", "OrderQty", "LineTotal",
                     load_time(now).alias("InsertDate"))
         )
-        counts["extract"] = _written_rows(extract, lambda d: stage(d, warehouse.monthly_extract))
+        month_lines, counts["extract"] = staged(extract, warehouse.monthly_extract, schemas.MONTHLY_EXTRACT, stage)
         t.info(f"Finished extract step. {counts['extract']} rows moved into extract table.")
 
         t.info(msg.step_start_message("transform"))
-        staged = read_or_empty(spark, warehouse.monthly_extract, schemas.MONTHLY_EXTRACT)
-        totals = staged.groupBy("ProductId", "ProductName").agg(
+        if as_written:
+            month_lines = read_or_empty(spark, warehouse.monthly_extract, schemas.MONTHLY_EXTRACT)
+        totals = month_lines.groupBy("ProductId", "ProductName").agg(
             F.sum("OrderQty").cast("int").alias("AmountOrdered"),
             F.sum("LineTotal").cast("decimal(38,6)").alias("TotalRevenue"),
         ).select(F.lit(month).alias("Month"), F.lit(year).alias("Year"), "ProductId", "ProductName",
                  "AmountOrdered", "TotalRevenue")
-        first_t = max_id(spark, warehouse.monthly_transform, schemas.MONTHLY_FACT) if as_written else 0
-        transform = assign_ids(totals, ["ProductId", "ProductName"], start=first_t).withColumn(
-            "InsertDate", load_time(now)).select(*[f.name for f in schemas.MONTHLY_FACT.fields])
-        counts["transform"] = _written_rows(transform, lambda d: stage(d, warehouse.monthly_transform))
+        first_t = reserve_ids(spark, warehouse.monthly_transform, UNIQUE_ID_SPAN) if as_written else 0
+        transform = unique_ids(totals, start=first_t).withColumn("InsertDate", load_time(now)).select(
+            *schemas.MONTHLY_FACT.names)
+        month_totals, counts["transform"] = staged(transform, warehouse.monthly_transform, schemas.MONTHLY_FACT, stage)
         t.info(f"Finished transform step. {counts['transform']} rows moved into transform table.")
 
         t.info(msg.step_start_message("load"))
-        staged_t = read_or_empty(spark, warehouse.monthly_transform, schemas.MONTHLY_FACT)
-        counts["load"] = load_monthly_facts(spark, staged_t.drop("Id", "InsertDate"), warehouse.monthly_fact,
-                                            "append" if as_written else "replace", now).rows
-        partition = f"{warehouse.monthly_fact}/Year={year}/Month={month}"
-        if counts["load"] == 0 and not as_written and path_exists(spark, partition):
-            # The swap replaces only months with new rows; this one's lines are gone.
-            clear_periods(spark, warehouse.monthly_fact, schemas.MONTHLY_FACT, ["Year", "Month"], [(year, month)])
+        if as_written:
+            month_totals = read_or_empty(spark, warehouse.monthly_transform, schemas.MONTHLY_FACT)
+        counts["load"] = load_monthly_facts(spark, month_totals, warehouse.monthly_fact,
+                                            "append" if as_written else "replace", now, [(year, month)]).rows
         t.success(f"Finished load step. {counts['load']} rows moved into load table.")
         return counts
 
@@ -143,34 +141,35 @@ def top_products_monthly(spark: SparkSession, headers: DataFrame, details: DataF
 
 
 class Loaded(NamedTuple):
-    """What a load wrote: its row count and the rows (read from their checkpoint)."""
+    """What a load wrote: its row count and the rows, read back."""
 
     rows: int
     frame: DataFrame
 
 
-def load_monthly_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode: str = "replace",
-                       now: dt.datetime | None = None) -> Loaded:
-    """Check and load product-month rows into the monthly mart.
+def load_monthly_facts(spark: SparkSession, stored: DataFrame, mart_path: str, mode: str = "replace",
+                       now: dt.datetime | None = None, periods: list[tuple[int, int]] = ()) -> Loaded:
+    """Check and load product-month rows, read from a stored table, into the monthly mart.
 
-    Keys, periods and ids must be non-null and (in replace mode) each
-    (Year, Month, ProductId) unique. Sums may be null when every summed
-    value was null; product names are kept whole. Ids continue after the
-    mart's largest id.
+    Keys and periods must be non-null and (in replace mode) each (Year,
+    Month, ProductId) unique. Sums may be null when every summed value was
+    null; product names are kept whole. ``replace`` takes the place of the
+    months in the rows and of the (year, month) ``periods``, which are left
+    empty when they have no rows, all in one step. Ids are the load's own.
     """
-    start = max_id(spark, mart_path, schemas.MONTHLY_FACT)
-    ided = assign_ids(rows.select("Year", "Month", "ProductId", "ProductName", "AmountOrdered", "TotalRevenue"),
-                      FACT_KEY if mode == "replace" else FACT_KEY + ["ProductName", "AmountOrdered"],
-                      start=start)
-    load = ided.withColumn("InsertDate", load_time(now)).select(*[f.name for f in schemas.MONTHLY_FACT.fields])
-    checked = check_before_load(load, "sales.top_products_monthly",
-                                ["Id", "Month", "Year", "ProductId", "InsertDate"],
-                                key=FACT_KEY if mode == "replace" else "Id")
-    reserve_ids(spark, mart_path, start + checked["rows"])
-    # Id assignment left the rows range-partitioned and sorted by period and
-    # product, so the write keeps that layout.
-    fact_load(load, mart_path, ["Year", "Month"], mode, sort_columns=["ProductId"], presorted=True)
-    return Loaded(checked["rows"], load)
+    rows = stored.select("Year", "Month", "ProductId", "ProductName", "AmountOrdered", "TotalRevenue")
+    checked = check_before_load(rows, "sales.top_products_monthly", ["Month", "Year", "ProductId"],
+                                key=FACT_KEY if mode == "replace" else None)
+    start = reserve_ids(spark, mart_path, checked["rows"]) if checked["rows"] else 0
+    # Id assignment leaves the rows sorted by period and product, and the write keeps that layout.
+    load = assign_ids(rows, FACT_KEY if mode == "replace" else FACT_KEY + ["ProductName", "AmountOrdered"], start=start,
+                      rows=checked["rows"], is_stored=True).withColumn("InsertDate", load_time(now)).select(
+        *schemas.MONTHLY_FACT.names)
+    if mode == "replace":
+        folder = replace_periods(load, mart_path, ["Year", "Month"], periods)
+    else:
+        folder = append_periods(load, mart_path, ["Year", "Month"])
+    return Loaded(checked["rows"], read_folders(spark, mart_path, [folder], schemas.MONTHLY_FACT))
 
 
 def top_products_backfill(spark: SparkSession, headers: DataFrame, details: DataFrame, products: DataFrame,
@@ -189,17 +188,9 @@ def top_products_backfill(spark: SparkSession, headers: DataFrame, details: Data
         headers = headers.withColumn("_key", order_date_key(F.col("OrderDate"))).join(
             F.broadcast(keys), F.col("_key") == F.col("DateID"), "left_semi").drop("_key")
     lines = lines_by_month(headers, details, start, end)
-    totals = product_totals(lines, products, ["Year", "Month"])
-    loaded = load_monthly_facts(spark, totals, mart_path, "replace", now).frame
-    existing = (read_or_empty(spark, mart_path, schemas.MONTHLY_FACT)
-                .where((F.col("Year") * 100 + F.col("Month") >= start.year * 100 + start.month)
-                       & (F.col("Year") * 100 + F.col("Month") < end.year * 100 + end.month))
-                .select("Year", "Month").distinct())
-    # At most one row per month of the range.
-    stale = existing.join(loaded.select("Year", "Month").distinct(), ["Year", "Month"], "left_anti").collect()
-    clear_periods(spark, mart_path, schemas.MONTHLY_FACT, ["Year", "Month"],
-                  [(r["Year"], r["Month"]) for r in stale])
-    return loaded
+    totals = checkpointed(product_totals(lines, products, ["Year", "Month"]))
+    months = [divmod(m, 12) for m in range(12 * start.year + start.month - 1, 12 * end.year + end.month - 1)]
+    return load_monthly_facts(spark, totals, mart_path, "replace", now, [(y, m + 1) for y, m in months]).frame
 
 
 def backfill_totals(headers: DataFrame, details: DataFrame, products: DataFrame, start, end) -> DataFrame:

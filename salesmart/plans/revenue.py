@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,9 @@ from salesmart.operators.sizing import broadcast_if_small
 from salesmart.operators.update import load_time
 from salesmart.plans.audit import AuditTrail
 from salesmart.session import checkpointed
-from salesmart.sinks.tables import clear_periods, fact_load, max_id, read_or_empty, reserve_ids, table_overwrite
+from salesmart.sinks.tables import read_or_empty, replace_keys, stage_append, staged
+from salesmart.sinks.versions import reserve_ids
+from salesmart.sources.tables import literal_rows
 from salesmart.warehouse import Warehouse
 
 
@@ -42,47 +44,37 @@ def _day_key(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def _written_rows(df: DataFrame, write) -> int:
-    """Run ``write(observed_df)`` and return the rows it wrote, counted on the way."""
-    obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
-
-
 def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode: str = "replace",
                      now: dt.datetime | None = None, replace_range: tuple[int, int] | None = None) -> int:
     """Check and load (DateId, TotalRevenue) rows into the daily mart; return the rows loaded.
 
     Nulls and duplicate days are checked before anything is written. New rows
-    get ids after the mart's largest id, in DateId order. There is one row
-    per day whatever the order volume, so they are numbered on the driver.
-
-    The mart is partitioned by DateId. ``replace`` swaps in exactly the days
-    in ``rows``; a load that breaks off can leave only those days undone, and
-    running it again restores them. With ``replace_range`` = (first, end)
-    DateIds, days of that range without a new row are emptied. ``append``
-    adds rows, so a rerun duplicates its days.
+    get ids of their own, in DateId order. There is one row per day whatever
+    the order volume, so they are numbered on the driver, and the mart is one
+    small file that each load writes anew: readers see all of a load or
+    nothing of it. ``replace`` takes the place of the days in ``rows`` and,
+    with ``replace_range`` = (first, end) DateIds, of every day of that range.
+    ``append`` adds rows, so a rerun duplicates its days.
     """
-    start = max_id(spark, mart_path, schemas.DAILY_FACT)
+    if mode not in ("replace", "append"):
+        raise ValueError(f"unknown load mode {mode!r}")
     found = sorted(rows.select("DateId", "TotalRevenue").collect(), key=lambda r: (r["DateId"] is None, r["DateId"]))
-    numbered = [{"Id": start + i, **r.asDict()} for i, r in enumerate(found, 1)]
-    check_rows(numbered, "sales.order_revenue_daily", ["Id", "DateId", "TotalRevenue"],
-               key="DateId" if mode == "replace" else "Id")
-    if numbered:
-        schema = T.StructType(schemas.DAILY_FACT.fields[:3])
-        new = spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in numbered], schema)
-        reserve_ids(spark, mart_path, start + len(numbered))
-        # Some tasks share the many small files of a long history.
-        fact_load(new.withColumn("InsertDate", load_time(now)).repartition(1 + len(numbered) // 64, "DateId"),
-                  mart_path, ["DateId"], mode, presorted=True)
+    check_rows(found, "sales.order_revenue_daily", ["DateId", "TotalRevenue"],
+               key="DateId" if mode == "replace" else None)
+    if not found and replace_range is None:
+        return 0
+    start = reserve_ids(spark, mart_path, len(found)) if found else 0
+    schema = T.StructType(schemas.DAILY_FACT.fields[:3])
+    new = spark.createDataFrame([(start + i, *r) for i, r in enumerate(found, 1)], schema).withColumn(
+        "InsertDate", load_time(now))
+    if mode == "append":
+        stage_append(new.coalesce(1), mart_path)
+        return len(found)
+    replaced = F.col("DateId").isin([r["DateId"] for r in found])
     if replace_range is not None:
-        days = {r["DateId"] for r in found}
-        stored = (read_or_empty(spark, mart_path, schemas.DAILY_FACT)
-                  .where((F.col("DateId") >= replace_range[0]) & (F.col("DateId") < replace_range[1]))
-                  .select("DateId").distinct().collect())  # at most one row a day
-        clear_periods(spark, mart_path, schemas.DAILY_FACT, ["DateId"],
-                      [(r["DateId"],) for r in stored if r["DateId"] not in days])
-    return len(numbered)
+        replaced |= (F.col("DateId") >= replace_range[0]) & (F.col("DateId") < replace_range[1])
+    replace_keys(new, mart_path, schemas.DAILY_FACT, replaced)
+    return len(found)
 
 
 def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse: Warehouse,
@@ -113,35 +105,30 @@ def order_revenue_daily(spark: SparkSession, headers: DataFrame, day, warehouse:
             total_due(F.col("SubTotal"), F.col("TaxAmt"), F.col("Freight")).alias("TotalDue"),
             load_time(now).alias("InsertDate"),
         )
-        counts["extract"] = _written_rows(extract, lambda d: table_overwrite(d, warehouse.daily_extract))
+        orders, counts["extract"] = staged(extract, warehouse.daily_extract, schemas.DAILY_EXTRACT)
         t.info(f"Finished extract step. {counts['extract']} rows moved into extract table.")
         if counts["extract"] == 0 and on_empty == "skip":
             t.warning(f"No orders on {day.isoformat()}; nothing loaded.")
             return counts
 
         t.info(msg.step_start_message("transform"))
-        staged = read_or_empty(spark, warehouse.daily_extract, schemas.DAILY_EXTRACT)
         if calendar is None:
             date_id = _day_key(day)
         else:
             # A scalar lookup of the day's key; None when the calendar lacks the day.
             date_id = (calendar.where(F.col("Date") == F.lit(day.isoformat()).cast("date"))
                        .agg(F.min("DateID")).first()[0])
-        transform = staged.agg(F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue")).select(
-            F.lit(1).cast("bigint").alias("Id"),
-            F.lit(date_id).cast("bigint").alias("DateId"),
-            "TotalRevenue",
-            load_time(now).alias("InsertDate"),
-        )
+        total = orders.agg(F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue")).first()["TotalRevenue"]
+        day_row = literal_rows(spark, [(1, date_id, total)], T.StructType(schemas.DAILY_FACT.fields[:3])).withColumn(
+            "InsertDate", load_time(now))
         # One row by construction: check it on the driver.
-        check_rows(transform.collect(), "stg_transform.order_revenue_daily",
-                   schemas.REQUIRED["DAILY_FACT"], key="DateId")
-        counts["transform"] = _written_rows(transform, lambda d: table_overwrite(d, warehouse.daily_transform))
+        check_rows([{"Id": 1, "DateId": date_id, "TotalRevenue": total}], "stg_transform.order_revenue_daily",
+                   ["Id", "DateId", "TotalRevenue"])
+        totals, counts["transform"] = staged(day_row, warehouse.daily_transform, schemas.DAILY_FACT)
         t.info(f"Finished transform step. {counts['transform']} rows moved into transform table.")
 
         t.info(msg.step_start_message("load"))
-        staged_t = read_or_empty(spark, warehouse.daily_transform, schemas.DAILY_FACT)
-        counts["load"] = load_daily_facts(spark, staged_t, warehouse.daily_fact, mode, now)
+        counts["load"] = load_daily_facts(spark, totals, warehouse.daily_fact, mode, now)
         t.success(f"Finished load step. {counts['load']} rows moved into load table.")
         return counts
 
@@ -172,10 +159,9 @@ def order_revenue_backfill(spark: SparkSession, headers: DataFrame, start, end,
                            now: dt.datetime | None = None, calendar: DataFrame | None = None) -> int:
     """Daily revenue for every day in ``[start, end)`` in one pass, loaded.
 
-    Each day with orders replaces its mart row; days in range that have no
-    orders are left without a mart row, whatever an earlier or interrupted
-    run left there. Rerunning after an interruption therefore repairs every
-    partly written day. With ``calendar``, DateIds come from the calendar
+    Each day with orders replaces its mart row, and days in range that have no
+    orders are left without one, all in one step: after an interrupted run
+    readers still see the mart as it was before. With ``calendar``, DateIds come from the calendar
     dimension (one row per day, broadcast) and a day missing from it fails
     the load before anything is written. Returns the number of days loaded.
     """

@@ -333,7 +333,7 @@ def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     path = wh.table("stg_transform", "order_revenue_by_day")
     table_overwrite_op(daily, path)
     table_overwrite_op(daily, path)
-    return spark.read.parquet(path)
+    return read_or_empty(spark, path, daily.schema)
 
 
 def fact_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,8 +472,7 @@ def stage_append(spark: SparkSession, folder: str) -> DataFrame:
                                                        product_list(spark, folder), 2013, 3))
     stage_append_op(rows, wh.monthly_transform)
     stage_append_op(rows, wh.monthly_transform)
-    return spark.read.parquet(wh.monthly_transform).select(
-        "Month", "Year", "ProductId", "ProductName", "AmountOrdered", "TotalRevenue")
+    return read_or_empty(spark, wh.monthly_transform, rows.schema)
 
 
 def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Table writes: whole-table overwrite, staging append and period loads."""
+"""Table writes: whole-table overwrite, appends and period loads, each in effect as a whole."""
 
 from salesmart.sinks.tables import (
-    clear_periods,
-    fact_load,
-    max_id,
+    append_periods,
+    log_append,
     read_or_empty,
-    reserve_ids,
+    replace_keys,
+    replace_periods,
     stage_append,
     table_overwrite,
 )
+from salesmart.sinks.versions import reserve_ids, unlisted_loads
 
-__all__ = ["clear_periods", "fact_load", "max_id", "read_or_empty", "reserve_ids", "stage_append", "table_overwrite"]
+__all__ = ["append_periods", "log_append", "read_or_empty", "replace_keys", "replace_periods", "reserve_ids",
+           "stage_append", "table_overwrite", "unlisted_loads"]

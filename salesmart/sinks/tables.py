@@ -1,137 +1,131 @@
 """Parquet table writes of the warehouse.
 
-Marts are Parquet folders partitioned by their period (DateId for daily
-revenue, Year and Month for product totals). Replacing a period is a dynamic
-partition overwrite: Spark writes the new files to a staging folder and swaps
-in only the partitions present in the new rows, so other periods are never
-touched and rerunning a period replaces it instead of duplicating it. There
-are no multi-file transactions: a crash during the swap can leave a loaded
-period missing or stale until that load is run again, but no other period.
+Every write goes to a folder of its own (``Load=<id>``) and takes effect when
+the table's next version lists it (see ``salesmart.sinks.versions``). Readers
+therefore see the old table or the new one, whatever happens to the load, and
+loads that run at once never touch each other's files. Read tables with
+``read_or_empty``: the folder itself also holds loads that were replaced.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.sinks.versions import file_system, newest_version, path_exists, publish, version_folders
 from salesmart.sources.tables import literal_rows
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The rows of some ``folders`` of the table at ``path``, with the declared schema."""
+    if not folders:
+        return literal_rows(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*[f"{path}/{folder}" for folder in folders]).select(*schema.names)
 
-def newest_complete(spark: SparkSession, path: str) -> int | None:
-    """The largest number that names a completely written table in the folder ``path``, if any."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [entry.getPath().getName() for entry in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
-    return max((int(n) for n in names if n.isdigit() and path_exists(spark, f"{path}/{n}/_SUCCESS")), default=None)
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+    """The table at ``path`` with the declared schema, or no rows if it does not exist.
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path`` with the declared schema, or no rows if it does not exist."""
-    if not path_exists(spark, path):
-        return literal_rows(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
-
-
-def table_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table with ``df`` (staging tables, the calendar)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def stage_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to a table and keep what was there."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def fact_load(df: DataFrame, path: str, period_columns: Sequence[str], mode: str = "replace",
-              sort_columns: Sequence[str] = (), presorted: bool = False) -> None:
-    """Load fact rows into a mart partitioned by ``period_columns``.
-
-    ``replace`` swaps in exactly the periods present in ``df`` and leaves the
-    others untouched; ``append`` adds the rows, so rerunning a period
-    duplicates it. Without ``sort_columns`` each period is gathered into one
-    file (for facts with a few rows per period). With them, rows are
-    range-partitioned on period plus sort columns: tasks get balanced
-    slices, a large period spreads over several files, and each file holds
-    one sorted run of keys. ``presorted`` rows are already range-partitioned
-    on the period columns (as gap-free id assignment leaves them) and are
-    written as they are, without a second shuffle.
+    Reads its current version, or an earlier one by number. A folder without
+    versions (an append-only log, files from elsewhere) is read whole.
     """
-    if mode not in ("replace", "append"):
-        raise ValueError(f"unknown load mode {mode!r}")
-    if presorted:
-        rows = df
-    elif sort_columns:
-        rows = df.repartitionByRange(*period_columns, *sort_columns)
-    else:
-        rows = df.repartition(*period_columns)
-    if mode == "replace":
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*period_columns).parquet(path))
-    else:
-        rows.write.mode("append").partitionBy(*period_columns).parquet(path)
-
-
-def clear_periods(spark: SparkSession, path: str, schema: T.StructType,
-                  period_columns: Sequence[str], periods: Iterable[Sequence[object]]) -> int:
-    """Replace the listed periods of a mart with no rows.
-
-    A dynamic overwrite only swaps periods that have new rows, so a period
-    that now has none (a backfilled day without orders) is emptied by a
-    static overwrite of its partition with an empty frame. Returns the number
-    of periods cleared.
-    """
-    data_schema = T.StructType([f for f in schema.fields if f.name not in period_columns])
-    empty = literal_rows(spark, [], data_schema)
-    cleared = 0
-    for values in periods:
-        sub = "/".join(f"{c}={v}" for c, v in zip(period_columns, values))
-        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{sub}")
-        cleared += 1
-    return cleared
+    version = newest_version(spark, path) if version is None else version
+    if version:
+        return read_folders(spark, path, version_folders(spark, path, version), schema)
+    return read_folders(spark, path, [""] if path_exists(spark, path) else [], schema)
+
 
+def write_load(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` to a new folder of the table at ``path``; no reader sees it until it is published."""
+    load = f"Load={uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{load}")
+    return load
 
-ID_MARK = "_id_high_water"
-_MARK_SCHEMA = T.StructType([T.StructField("HighWater", T.LongType())])
 
+def table_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Replace the whole table with ``df`` in one step; returns the folder of this load's rows."""
+    load = write_load(df, path, partition_by)
+    publish(df.sparkSession, path, lambda folders, version: [load])
+    return load
 
-def max_id(spark: SparkSession, path: str, schema: T.StructType, column: str = "Id") -> int:
-    """The largest id handed out for a table, 0 when it is empty or missing.
 
-    Reads the table's one-row id mark when it has one, so finding the next
-    id never scans a large mart or a growing log; otherwise scans the id
-    column.
+def stage_append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Add rows to a table and keep what was there; returns the folder of this load's rows."""
+    load = write_load(df, path, partition_by)
+    publish(df.sparkSession, path, lambda folders, version: [*folders, load])
+    return load
+
+
+def staged(df: DataFrame, path: str, schema: T.StructType, write=table_overwrite) -> tuple[DataFrame, int]:
+    """Write one step's rows to a staging table; returns them, read back, and their count.
+
+    The rows are this load's own, also when other runs stage theirs meanwhile.
     """
-    mark = f"{path}/{ID_MARK}"
-    if path_exists(spark, mark):
-        value = spark.read.schema(_MARK_SCHEMA).parquet(mark).agg(F.max("HighWater")).first()[0]
-        if value is not None:
-            return int(value)
-    value = read_or_empty(spark, path, schema).agg(F.max(column)).first()[0]
-    return int(value or 0)
+    seen = Observation()
+    folder = write(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return read_folders(df.sparkSession, path, [folder], schema), int(seen.get["rows"])
 
 
-def reserve_ids(spark: SparkSession, path: str, high_water: int) -> None:
-    """Record ``high_water`` as the table's largest id before its rows are written.
+def log_append(df: DataFrame, path: str) -> None:
+    """Add rows to an append-only log, which keeps no versions however long it grows.
 
-    Ids are reserved like a sequence: a load that fails after this leaves a
-    gap, never a duplicate. The mark sits in an underscore folder inside the
-    table, which table readers skip; replacing the whole table drops it.
+    The rows are written out of readers' sight and appear with one rename.
     """
-    literal_rows(spark, [(int(high_water),)], _MARK_SCHEMA).write.mode("overwrite").parquet(f"{path}/{ID_MARK}")
+    load = uuid.uuid4().hex
+    df.write.parquet(f"{path}/_{load}")
+    fs, written = file_system(df.sparkSession, f"{path}/_{load}")
+    if not fs.rename(written, file_system(df.sparkSession, f"{path}/Load={load}")[1]):
+        raise OSError(f"could not add the rows in {written} to the log")
+
+
+def _periods(spark: SparkSession, path: str, load: str, depth: int) -> list[str]:
+    """The period folders that a partitioned load has written."""
+    fs, pattern = file_system(spark, f"{path}/{load}" + "/*=*" * depth)
+    return ["/".join([load, *str(found.getPath()).split("/")[-depth:]]) for found in fs.globStatus(pattern) or []]
+
+
+def replace_periods(df: DataFrame, path: str, period_columns: Sequence[str],
+                    emptied: Iterable[Sequence[object]] = ()) -> str:
+    """Replace the periods present in ``df``, and those ``emptied``, in one step.
+
+    ``period_columns`` partition the table; other periods keep their files.
+    Periods in ``emptied`` without rows in ``df`` are left without rows.
+    Returns the folder of this load's rows.
+    """
+    spark = df.sparkSession
+    load = write_load(df, path, period_columns)
+    new = _periods(spark, path, load, len(period_columns))
+    period = lambda folder: folder.split("/", 1)[1]
+    gone = {period(folder) for folder in new} | {
+        "/".join(f"{column}={value}" for column, value in zip(period_columns, values)) for values in emptied}
+    publish(spark, path, lambda folders, version: [f for f in folders if period(f) not in gone] + new)
+    return load
+
+
+def append_periods(df: DataFrame, path: str, period_columns: Sequence[str]) -> str:
+    """Add rows to a table partitioned by ``period_columns``; a period loaded twice holds both loads' rows."""
+    load = write_load(df, path, period_columns)
+    new = _periods(df.sparkSession, path, load, len(period_columns))
+    publish(df.sparkSession, path, lambda folders, version: folders + new)
+    return load
+
+
+def replace_keys(new: DataFrame, path: str, schema: T.StructType, replaced: Column) -> None:
+    """Replace the rows that the condition ``replaced`` picks by ``new``, in one step.
+
+    For small tables, such as one row a day: the rest of the table is copied
+    into the same new file, so a long history stays one file. The copy is
+    made again when another load was published meanwhile.
+    """
+    spark = new.sparkSession
+
+    def change(folders: list[str], version: int) -> list[str]:
+        kept = read_folders(spark, path, folders, schema).where(~F.coalesce(replaced, F.lit(False)))
+        return [write_load(kept.unionByName(new.select(*schema.names)).coalesce(1), path)]
+
+    publish(spark, path, change)
