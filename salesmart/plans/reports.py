@@ -31,8 +31,8 @@ def late_order_impact(headers: DataFrame) -> DataFrame:
         headers.where(F.col("OrderDate").isNotNull()).select(
             "SalesOrderID",
             order_day(F.col("OrderDate")).alias("Day"),
-            (F.col("ModifiedDate") >= F.date_add(order_day(F.col("OrderDate")), 1).cast("timestamp_ntz"))
-            .alias("Late"),
+            F.coalesce(F.col("ModifiedDate") >= F.date_add(order_day(F.col("OrderDate")), 1).cast("timestamp_ntz"),
+                       F.lit(False)).alias("Late"),
             total_due(F.col("SubTotal"), F.col("TaxAmt"), F.col("Freight")).alias("TotalDue"),
         )
     )
@@ -334,3 +334,30 @@ def product_revenue_share(product_totals: DataFrame) -> DataFrame:
         F.when(F.col("_month_total") != 0, F.col("TotalRevenue") / F.col("_month_total"))
         .cast("decimal(9,6)").alias("RevenueShare"),
     )
+
+
+def sales_cube(headers: DataFrame) -> DataFrame:
+    """Orders, customers and revenue for every mix of period, territory and channel, with all subtotals.
+
+    PeriodLevel is month, year or all; ByTerritory and ByChannel tell a
+    subtotal from a group of orders without a value. Orders are first summed
+    per customer and month, and a customer is counted by a second grouping, so
+    neither the orders nor long customer lists are copied once per subtotal.
+    """
+    orders = distinct_orders(headers.where(F.col("OrderDate").isNotNull()).select(
+        "SalesOrderID", F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month"), "TerritoryID",
+        "OnlineOrderFlag", "CustomerID", total_due(F.col("SubTotal"), F.col("TaxAmt"), F.col("Freight")).alias("TotalDue")))
+    keys = ["Year", "Month", "TerritoryID", "OnlineOrderFlag"]
+    base = orders.groupBy(*keys, "CustomerID").agg(F.count(F.lit(1)).alias("Orders"), F.sum("TotalDue").alias("Revenue"))
+    levels = {"month": ["Year", "Month"], "year": ["Year"], "all": []}
+    sets = [[F.col(c) for c in [*period, *territory, *channel, "CustomerID"]]
+            for period in levels.values() for territory in ([], ["TerritoryID"]) for channel in ([], ["OnlineOrderFlag"])]
+    level = F.when(F.grouping("Year") == 1, "all").when(F.grouping("Month") == 1, "year").otherwise("month")
+    per_customer = base.groupingSets(sets, *keys, "CustomerID").agg(
+        level.alias("PeriodLevel"), (F.grouping("TerritoryID") == 0).alias("ByTerritory"),
+        (F.grouping("OnlineOrderFlag") == 0).alias("ByChannel"), F.sum("Orders").alias("Orders"),
+        F.sum("Revenue").alias("Revenue"))
+    return per_customer.groupBy("PeriodLevel", "ByTerritory", "ByChannel", *keys).agg(
+        F.sum("Orders").alias("Orders"), F.count("CustomerID").alias("Customers"), F.sum("Revenue").alias("Revenue")).select(
+        "PeriodLevel", "Year", "Month", "ByTerritory", "TerritoryID", "ByChannel", "OnlineOrderFlag",
+        "Orders", "Customers", F.col("Revenue").cast("decimal(19,4)").alias("TotalRevenue"))

@@ -65,10 +65,10 @@ def load_daily_facts(spark: SparkSession, rows: DataFrame, mart_path: str, mode:
         return 0
     start = reserve_ids(spark, mart_path, len(found)) if found else 0
     schema = T.StructType(schemas.DAILY_FACT.fields[:3])
-    new = spark.createDataFrame([(start + i, *r) for i, r in enumerate(found, 1)], schema).withColumn(
+    new = literal_rows(spark, [(start + i, *r) for i, r in enumerate(found, 1)], schema).withColumn(
         "InsertDate", load_time(now))
     if mode == "append":
-        stage_append(new.coalesce(1), mart_path)
+        stage_append(new, mart_path)
         return len(found)
     replaced = F.col("DateId").isin([r["DateId"] for r in found])
     if replace_range is not None:

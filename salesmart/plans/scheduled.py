@@ -9,6 +9,8 @@ warehouse folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,30 @@ def monthly_load(spark: SparkSession, folder: str, warehouse: Warehouse, run_day
                                   source_scan_products(read_table(spark, folder, "products")), day, warehouse)
 
 
+def run_together(loads: Sequence[Callable[[], object]], at_once: int = 8) -> list[DataQualityError | None]:
+    """Run loads at the same time; returns for each None or the check that refused it.
+
+    A refused load does not stop the others. Any other error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        errors = [run.exception() for run in [pool.submit(load) for load in loads]]
+    for error in errors:
+        if error is not None and not isinstance(error, DataQualityError):
+            raise error
+    return errors
+
+
+def warehouse_rows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The rows of both marts: ProcessName, Id, Period, ProductId (null for days) and TotalRevenue."""
+    daily = read_or_empty(spark, warehouse.daily_fact, schemas.DAILY_FACT).select(
+        F.lit(msg.DAILY_PROCESS).alias("ProcessName"), "Id", F.col("DateId").alias("Period"),
+        F.lit(None).cast("bigint").alias("ProductId"), F.col("TotalRevenue").cast("decimal(38,6)"))
+    monthly = read_or_empty(spark, warehouse.monthly_fact, schemas.MONTHLY_FACT).select(
+        F.lit(msg.MONTHLY_PROCESS).alias("ProcessName"), "Id", (100 * F.col("Year") + F.col("Month")).cast("bigint").alias("Period"),
+        "ProductId", "TotalRevenue")
+    return daily.unionByName(monthly)
+
+
 def run_days(spark: SparkSession, folder: str, warehouse: Warehouse, days: list[dt.date]) -> DataFrame:
     """Run the loads due on each day, in order; a row for each day and load.
 

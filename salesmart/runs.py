@@ -12,6 +12,7 @@ back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from salesmart.operators.lines import join_order_lines as join_order_lines_op
 from salesmart.operators.lines import join_products as join_products_op
 from salesmart.operators.lines import line_rows
 from salesmart.operators.lines import orders_in_month as orders_in_month_op
-from salesmart.operators.orders import distinct_orders, order_days, revenue_by_day
+from salesmart.operators.orders import distinct_orders, in_period, order_days, revenue_by_day
 from salesmart.operators.orders import lookup_date_id as lookup_date_id_op
 from salesmart.operators.orders import orders_for_day as orders_for_day_op
 from salesmart.operators.quality import (
@@ -39,7 +40,7 @@ from salesmart.operators.quality import (
 from salesmart.operators.spine import date_spine as date_spine_op
 from salesmart.operators.spine import day_span
 from salesmart.operators.update import stamp_insert_date as stamp_op
-from salesmart.plans import audit, customers, products, reports, replay, revenue, scheduled
+from salesmart.plans import audit, customers, forecast, products, reports, replay, revenue, scheduled
 from salesmart.plans import calendar as calendar_plan
 from salesmart.plans.month_lines import read_month_lines, refresh_month_lines
 from salesmart.session import checkpointed, new_run_folder
@@ -347,12 +348,16 @@ def fact_load_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_march_twice(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    """Load every day of March 2013 with orders into an empty mart, then again."""
-    wh = fresh_warehouse(spark, f"fact_load_{mode}")
-    daily = checkpointed(revenue_by_day(headers(spark, folder), dt.date(2013, 3, 1), dt.date(2013, 4, 1)).select(
-        "DateId", "TotalRevenue"))
-    revenue.load_daily_facts(spark, daily, wh.daily_fact, mode)
-    revenue.load_daily_facts(spark, daily, wh.daily_fact, mode)
+    """Run the daily load for every day of March 2013 with orders into an empty mart, then again.
+
+    Replacing loads of different days run at the same time; appending ones run in date order.
+    """
+    wh, source = fresh_warehouse(spark, f"fact_load_{mode}"), headers(spark, folder)
+    march = source.where(in_period(F.col("OrderDate"), dt.date(2013, 3, 1), dt.date(2013, 4, 1)))
+    loads = [partial(revenue.order_revenue_daily, spark, source, r.Date, wh, mode)
+             for r in order_days(march).orderBy("Date").collect()]
+    for _ in range(2):
+        scheduled.run_together(loads, at_once=8 if mode == "replace" else 1)
     return revenue.read_daily_mart(spark, wh.daily_fact)
 
 
@@ -697,3 +702,28 @@ def scheduled_warehouse_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Eight days of scheduled loads into one warehouse, the first day's run again at the end, and what each run left."""
     days = [dt.date(2020, 11, 24) + dt.timedelta(days=i) for i in range(8)]
     return scheduled.run_days(spark, folder, fresh_warehouse(spark, "scheduled_warehouse_runs"), [*days, days[0]])
+
+
+def concurrent_warehouse_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Both marts after a week's daily loads, one day twice, and three monthly loads have run at the same time."""
+    wh, source = fresh_warehouse(spark, "concurrent_warehouse_loads"), headers(spark, folder)
+    days = [dt.date(2013, 12, day) for day in (1, 2, 2, 3, 4, 5, 6, 7)]
+    month_runs = [dt.date(2013, 11, 1), dt.date(2013, 12, 1), dt.date(2014, 1, 1)]
+    scheduled.run_together(
+        [partial(revenue.order_revenue_daily, spark, source, day, wh) for day in days]
+        + [partial(products.top_products_monthly, spark, source, raw_details(spark, folder), product_list(spark, folder),
+                   run_date, wh) for run_date in month_runs],
+        at_once=len(days) + len(month_runs))
+    return scheduled.warehouse_rows(spark, wh)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, customers and revenue for every mix of month or year, territory and channel, with all subtotals."""
+    return reports.sales_cube(raw_headers(spark, folder))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quantity of every product for July 2013 to June 2014, each month from the months before it."""
+    totals = products.backfill_totals(headers(spark, folder), raw_details(spark, folder), product_list(spark, folder),
+                                      HISTORY_START, HISTORY_END)
+    return forecast.demand_forecast(totals, product_list(spark, folder), dt.date(2013, 7, 1), dt.date(2014, 6, 1))

@@ -7,32 +7,27 @@ filters on them are pushed into the scan.
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart import schemas
 
 
-def literal_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
-    """A small DataFrame of driver-side values, built from literals in the JVM.
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small DataFrame of driver-side values in one partition.
 
-    Used for the handful of rows a job makes itself (a run's audit events,
-    an empty table). Unlike ``createDataFrame`` it needs no Python worker.
+    Used for the few rows a job makes itself: a run's audit events, one row a
+    day, an empty table. They go to the JVM as one JSON text, which takes a
+    fraction of the time of a literal per value or of a Python worker. Dates,
+    times and decimals go in as text, so none is shifted or rounded.
     """
-    fields = schema.fields
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    structs = [F.struct(*[_literal(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
-
-
-def _literal(value):
-    # Dates and times go in as ISO text, so no time zone ever shifts them.
-    if isinstance(value, (dt.date, dt.datetime)):
-        return F.lit(value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat())
-    return F.lit(value)
+    plain = lambda value: value if value is None or isinstance(value, (bool, int, str)) else str(value)
+    text = json.dumps([{name: plain(value) for name, value in zip(schema.names, row)} for row in rows])
+    parsed = F.from_json(F.lit(text), T.ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

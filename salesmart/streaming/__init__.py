@@ -1,5 +1,5 @@
 """Incremental jobs on Structured Streaming."""
 
-from salesmart.streaming.revenue_stream import daily_revenue_updates, order_revenue_stream
+from salesmart.streaming.revenue_stream import order_revenue_stream
 
-__all__ = ["daily_revenue_updates", "order_revenue_stream"]
+__all__ = ["order_revenue_stream"]

@@ -1,20 +1,15 @@
 """Daily order revenue kept current from a stream of arriving order records.
 
-The source is a folder that order-record files land in, in arrival order. The
-stream removes repeated deliveries across all batches (streaming
-deduplication keyed on SalesOrderID, held in the state store), sums TotalDue
-per order day (a stateful aggregation whose state is one row per day), and
-emits in update mode only the days a batch changed. Each batch replaces just
-those days in the daily mart. Progress and state are checkpointed, so a
-stopped or failed stream resumes from its checkpoint without loss or double
-counting; replaying a batch rewrites the same day totals, so the mart write
-is idempotent.
+The source is a folder that order-record files land in, in arrival order. Each
+batch adds its orders to a store kept by order month and sorted by day, then
+sums the days it brought orders for again, from all orders of those days, and
+replaces just those days in the daily mart. An order counts once however
+often it arrives: copies carry the same OrderDate, so a repeat can only sit in
+its own day, where it is dropped by its id. No order is too late to count.
 
-The aggregation needs no watermark: a late order simply updates its day.
-Exact deduplication keeps every order id in state, so its state grows with
-the number of orders; the session settings put it in the RocksDB state
-store (local disk plus checkpoints, not the executor heap). No order is ever
-too late to count.
+The stream keeps no state of its own, however many orders it has seen. A
+stopped or failed stream resumes from its checkpoint, and a batch that runs
+again adds repeats only and writes the same day totals.
 """
 
 from __future__ import annotations
@@ -25,21 +20,27 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.calendar import date_key
-from salesmart.functions.orders import order_day, total_due
+from salesmart.operators.orders import distinct_orders, order_amounts
 from salesmart.plans.revenue import load_daily_facts
 
 # The header columns the stream reads; files may carry more.
 STREAM_COLUMNS = ["SalesOrderID", "OrderDate", "SubTotal", "TaxAmt", "Freight"]
 
 
-def daily_revenue_updates(orders: DataFrame) -> DataFrame:
-    """Streaming plan: per order day, the running revenue of distinct orders."""
-    per_order = orders.where(F.col("OrderDate").isNotNull()).select(
-        F.col("SalesOrderID").cast("bigint").alias("SalesOrderID"),
-        order_day(F.col("OrderDate")).alias("Day"),
-        total_due(F.col("SubTotal"), F.col("TaxAmt"), F.col("Freight")).alias("TotalDue"),
-    )
-    return per_order.dropDuplicates(["SalesOrderID"]).groupBy("Day").agg(F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue"))
+def add_orders(batch: DataFrame, store: str) -> DataFrame:
+    """Add a batch's dated orders to the order store; returns all stored orders of the days it touched."""
+    spark = batch.sparkSession
+    month = F.date_format("Day", "yyyyMM").cast("int").alias("Month")
+    orders = order_amounts(batch.where(F.col("OrderDate").isNotNull())).select("*", month)
+    days = [r["Day"] for r in orders.select("Day").distinct().collect()]  # some of the calendar's days
+    if not days:
+        return orders.drop("Month")
+    orders.repartitionByRange("Month", "Day").sortWithinPartitions("Month", "Day").write.mode("append").partitionBy(
+        "Month").parquet(store)
+    months = sorted({f"{store}/Month={day:%Y%m}" for day in days})
+    stored = spark.read.schema(orders.drop("Month").schema).parquet(*months)
+    # The days' span skips files and row groups of other days.
+    return stored.where(F.col("Day").between(min(days), max(days)) & F.col("Day").isin(days))
 
 
 def order_revenue_stream(spark: SparkSession, source_dir: str, schema: T.StructType, mart_path: str,
@@ -49,22 +50,21 @@ def order_revenue_stream(spark: SparkSession, source_dir: str, schema: T.StructT
 
     ``schema`` is the schema of the arriving files. With ``available_now``
     the query processes everything that has arrived and stops; otherwise it
-    keeps running. ``checkpoint_path`` must be on shared storage.
+    keeps running. ``checkpoint_path`` must be on shared storage; it holds the
+    stream's progress and the order store.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     orders = reader.parquet(source_dir).select(*STREAM_COLUMNS)
 
-    def write_changed_days(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(date_key(F.col("Day")).cast("bigint").alias("DateId"), "TotalRevenue")
-        load_daily_facts(batch.sparkSession, rows, mart_path, "replace")
+    def update_changed_days(batch: DataFrame, batch_id: int) -> None:
+        revenue = distinct_orders(add_orders(batch, f"{checkpoint_path}/orders")).groupBy("Day").agg(
+            F.sum("TotalDue").cast("decimal(19,4)").alias("TotalRevenue"))
+        load_daily_facts(batch.sparkSession, revenue.select(date_key(F.col("Day")).cast("bigint").alias("DateId"),
+                                                            "TotalRevenue"), mart_path)
 
-    writer = (
-        daily_revenue_updates(orders).writeStream
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(write_changed_days)
-    )
+    writer = orders.writeStream.option("checkpointLocation", f"{checkpoint_path}/progress").foreachBatch(
+        update_changed_days)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -11,6 +11,7 @@ from salesmart.plans.audit import log_etl_events
 from salesmart.plans.revenue import load_daily_facts, merge_new_orders, read_daily_mart
 from salesmart.operators.orders import revenue_by_day
 from salesmart.sinks.tables import read_or_empty
+from salesmart.sinks.versions import path_exists
 from salesmart.streaming import order_revenue_stream
 
 import fixtures
@@ -53,6 +54,7 @@ def test_stream_counts_repeats_once_and_updates_late_days(spark):
         spark.createDataFrame(batch1 + batch2, STREAM_DDL)).collect())
     assert mart(spark, mart_path) == expected
     assert (20120228, D("111.5")) in expected
+    assert not path_exists(spark, f"{cp}/progress/state")  # nothing is kept per order but the stored orders
 
 
 def test_merge_rewrites_only_touched_days(spark):

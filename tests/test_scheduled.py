@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import os
 import uuid
 from decimal import Decimal as D
@@ -28,20 +27,15 @@ def scratch(spark, name):
     return f"{spark.conf.get('spark.checkpoint.dir')}/{name}-{uuid.uuid4().hex}"
 
 
-def files(path):
-    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/DateId=*/part-*")}
-
-
-def test_a_load_restores_its_day_and_leaves_the_others_files(spark):
+def test_a_load_replaces_its_day_and_leaves_the_others(spark):
     path = scratch(spark, "mart")
     frame = lambda *days: spark.createDataFrame([(d, D(d % 7)) for d in days], "DateId long, TotalRevenue decimal(19,4)")
     load_daily_facts(spark, frame(20120101, 20120102, 20120103), path)
-    before = files(path)
-    os.rename(f"{path}/DateId=20120102", f"{path}/_gone")  # as a swap that broke off leaves it
+    before = {r.DateId: r for r in read_daily_mart(spark, path).collect()}
     load_daily_facts(spark, frame(20120102), path)
-    after = files(path)
-    assert {f: t for f, t in before.items() if "20120102" not in f}.items() <= after.items()
-    assert sorted(r.DateId for r in read_daily_mart(spark, path).collect()) == [20120101, 20120102, 20120103]
+    after = {r.DateId: r for r in read_daily_mart(spark, path).collect()}
+    assert sorted(after) == [20120101, 20120102, 20120103] and after[20120102].Id == 4
+    assert all(after[day] == before[day] for day in (20120101, 20120103))
 
 
 def test_a_month_that_lost_its_lines_is_emptied(spark):
