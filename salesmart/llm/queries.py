@@ -12,10 +12,12 @@ from salesmart.llm import (
     decontaminate,
     licenses,
     link_trust,
+    personal_data,
     quality,
     secrets,
     sharding,
     simhash,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -105,3 +107,19 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece tokenizer cut every document, and how common their links are."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(table(spark, folder, "documents"), *files)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much is written plainly, and where all of it is."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    return found.select(
+        "doc_id", *(F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+                    for kind in personal_data.KINDS),
+        F.sha2(_listed(plain).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -27,14 +27,14 @@ def powers(n: int) -> list[np.ndarray]:
     return [table[:n] for table in _powers]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """A batch in pieces of bounded size, each with its texts (null: empty)."""
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """A batch in pieces of up to ``most`` bytes or one row, each with its texts (null: empty)."""
     texts = pc.fill_null(batch.column(column), "")
     sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(sizes, before + most, side="right")))
         yield batch.slice(start, end - start), texts.slice(start, end - start)
         start = end
 
