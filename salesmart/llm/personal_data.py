@@ -90,7 +90,11 @@ def undisguised(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
             starts = np.flatnonzero((plain != 0) | (codes == 0))
             text = plain[starts].tobytes().decode("utf-32-le")
     pieces, places, ends, at = [], [], [], 0
-    for found in _SPELT.finditer(text):
+    signs = [*_SPELT.finditer(text)]
+    for found, before, after in zip(signs, [None, *signs], [*signs[1:], None]):
+        beside = before and before.end() == found.start() or after and after.start() == found.end()
+        if found["digit"] and not beside:
+            continue  # a number word on its own is a word: "one of them", "un an"
         sign = _SIGNS.get(found.lastgroup) or DIGITS[found["digit"].lower()]
         pieces += [text[at:found.start()], sign]
         places += [np.arange(at, found.start()), [found.start()]]

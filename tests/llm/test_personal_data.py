@@ -52,6 +52,10 @@ def test_disguised_data_is_found_where_it_stands(text, kind, piece):
     assert [span for span in personal_spans(text) if span[3]] == [(kind, start, start + len(piece), True)]
 
 
+def test_words_after_a_number_do_not_lengthen_it():
+    assert personal_spans("+1 (848) 555-0173 Un an") == [("phone", 0, 17, False)]
+
+
 @pytest.mark.parametrize("text", [
     "Visit us at example.com or look at polka dot dresses.", "one two three four five six seven eight nine",
     "See section 1.2.3 (at noon) and point 4.", "Un café à 3,50 € – naïve", "The price is 10 plus 5.", "", "(dot) [at] <at>",
