@@ -119,7 +119,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: how much is written plainly, and where all of it is."""
     found = personal_data.find_personal_data(table(spark, folder, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *(F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-                    for kind in personal_data.KINDS),
+        "doc_id", *map(count, personal_data.KINDS),
         F.sha2(_listed(plain).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
