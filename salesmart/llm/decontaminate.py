@@ -27,6 +27,7 @@ from salesmart.llm.wordscan import BYTE_CODES, powers, scan_words, slices, windo
 SEED_WORDS = 5
 TILE_WORDS = 3
 COVERAGE = 0.8
+LEAST_WORDS = 8  # ordinary texts hold shorter items, such as "Yes.", by chance
 BLOCK_BYTES = 16 << 20
 _FILTER_BITS = 22
 
@@ -140,13 +141,16 @@ class Items:
                 out[row] |= self.holders[length][seed]
         return out
 
-    def leaks(self, texts: pa.Array, coverage: float, tile_words: int) -> Iterator[tuple[int, int, float, int]]:
-        """(row, item, covered share, tiles) of each item that a text covers far enough."""
+    def leaks(self, texts: pa.Array, coverage: float, tile_words: int,
+              least_words: int = 1) -> Iterator[tuple[int, int, float, int]]:
+        """(row, item, covered share, tiles) of each item of ``least_words`` or more that a text covers far enough."""
         texts = spaced(texts)
         for row, numbers in sorted(self.sharing(texts).items()):
             words = words_of(texts[row].as_py())
             for number in sorted(numbers):
                 item_id, item = self.items[number]
+                if len(item) < least_words:
+                    continue
                 found = tiles(words, item, min(tile_words, len(item)))
                 covered = sum(n for *_, n in found) / len(item)
                 if covered >= coverage:
@@ -201,8 +205,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COV
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, seed_words: int = SEED_WORDS,
-                  tile_words: int = TILE_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The documents, with all their columns, that cover no benchmark item."""
+                  tile_words: int = TILE_WORDS, block_bytes: int = BLOCK_BYTES,
+                  least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents, with all their columns, that cover no benchmark item of ``least_words`` or more.
+
+    ``benchmark_leaks`` reports shorter items too.
+    """
     for items in item_blocks(benchmark, block_bytes):
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
@@ -210,7 +218,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVER
             for batch in batches:
                 for part, texts in slices(batch):
                     clean = np.ones(len(texts), bool)
-                    clean[[row for row, *_ in index.leaks(texts, coverage, tile_words)]] = False
+                    clean[[row for row, *_ in index.leaks(texts, coverage, tile_words, least_words)]] = False
                     yield part.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

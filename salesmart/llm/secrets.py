@@ -6,7 +6,8 @@ repositories and owners of the whole corpus, and that decides what a
 candidate is: ``copied`` or ``live``. Copies of one text count once, since a
 copied document doesn't make its credentials examples. The same count admits further
 candidates: long random-looking keys without a telling name beside them count
-as secrets only where they are not widely copied.
+as secrets only where they are not widely copied. Names and numbers in web
+addresses and file paths are not taken for such keys.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ PATTERNS = {
 #: What every text with an assignment has; several times faster to look for than the whole pattern.
 ASSIGN_HINT = r"[PpSsTtAa](?i:assword|asswd|ecret|oken|pi_?key)"
 RANDOM_KEY = 3  # the kind that counts only where it is not widely copied
+#: Addresses hold long names and numbers that are no secrets.
+URL = r"""(?:[a-z][a-z0-9+.-]{1,10}://|www\.)[^\s"'<>]+"""
+BLOCK_STEPS = 256
 COPIED_OWNERS = 10
 COPIED_REPOSITORIES = 15
 
@@ -43,6 +47,8 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
 
+    none = F.array().cast(f"array<{_SPAN}>")
+
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["match"]), F.lit(0))
@@ -51,18 +57,35 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
         fits = F.length(x["value"]) >= least
         if kind == RANDOM_KEY:
             fits = fits & _random_looking(x["value"])
-        found = F.when(fits, F.array(span)).otherwise(F.array().cast(f"array<{_SPAN}>"))
-        return F.struct(end.alias("at"), F.concat(state["found"], found).alias("found"))
-
-    none = F.array().cast(f"array<{_SPAN}>")
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), step)["found"]
+        return F.struct(end.alias("at"), F.concat(state["found"], F.when(fits, F.array(span)).otherwise(none)).alias("found"))
+
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda span: F.struct(
+            (span["start"] + state["at"]).alias("start"), span["kind"].alias("kind"),
+            (span["end"] + state["at"]).alias("end"), span["hash"].alias("hash")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    def walk(all_steps: Column) -> Column:
+        # Adding to an array copies it, so places are first added up within short blocks.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(all_steps) - 1) / BLOCK_STEPS).cast("int")), lambda i: F.aggregate(
+            F.slice(all_steps, i * BLOCK_STEPS + 1, BLOCK_STEPS), F.struct(F.lit(0).alias("at"), none.alias("found")), step))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("found"))
+        return F.flatten(F.aggregate(blocks, start, join)["found"])
+
+    walked = F.transform(F.array(steps), walk)[0]  # so that the steps are worked out once
     hint = F.lit(ASSIGN_HINT) if kind == 0 else regex
     return F.when(F.regexp_like(text, hint), walked).otherwise(none)
 
 
 def _random_looking(value: Column) -> Column:
-    """Upper case, lower case and at least three digits."""
-    return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("(?:[0-9].*){3}")
+    """Upper case, lower case and at least three digits, mixed as they are by chance.
+
+    Cut into words, with or without a capital, and numbers, a random key has
+    some 45 pieces in 100 characters. Names and paths have fewer than 30.
+    """
+    letters = F.regexp_replace(value, "[+/_-]", "")
+    pieces = F.length(F.regexp_replace(letters, "[A-Z]?[a-z]+|[A-Z]+|[0-9]+", "x"))
+    return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("(?:[0-9].*){3}") & (pieces >= 0.3 * F.length(letters))
 
 
 def candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
@@ -70,10 +93,11 @@ def candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     named = F.concat(*(_spans(text, kind, *rule) for kind, rule in enumerate(list(PATTERNS.values())[:RANDOM_KEY])))
     rows = docs.select("doc_id", owner.alias("owner"), repository.alias("repository"),
-                       F.xxhash64("text").alias("text_hash"), named.alias("named"),
+                       F.xxhash64("text").alias("text_hash"), named.alias("named"), text.alias("text"),
                        _spans(text, RANDOM_KEY, *PATTERNS["key"]).alias("keys"))
-    apart = F.filter("keys", lambda key: ~F.exists(
-        "named", lambda span: (span["start"] < key["end"]) & (key["start"] < span["end"])))
+    taken = F.concat("named", _spans(F.col("text"), RANDOM_KEY + 1, URL, 0, 1))
+    apart = F.when(F.size("keys") > 0, F.filter("keys", lambda key: ~F.exists(
+        taken, lambda span: (span["start"] < key["end"]) & (key["start"] < span["end"])))).otherwise(F.col("keys"))
     return stored(rows.select("doc_id", "owner", "repository", "text_hash", F.concat("named", apart).alias("spans"),
                               F.monotonically_increasing_id().alias("row")), "candidates")
 

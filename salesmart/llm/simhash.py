@@ -254,11 +254,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, that name their near-duplicate group.
+    """One document of each near-duplicate group, with all its columns: that with the smallest doc_id.
 
-    Takes the options of ``near_duplicates``. Rows that repeat a kept doc_id
-    all stay, and so do rows without one.
+    Takes the options of ``near_duplicates``. A row is judged by its id and
+    its text together, so an id on several texts removes none that is unlike
+    the others. Exact repeats of a kept row stay too. A row without an id
+    stays only where its group has no other.
     """
-    groups = near_duplicates(docs, **options)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__doc_id")).distinct()
-    return docs.join(stored(others, "duplicates"), F.col("doc_id") == F.col("__doc_id"), "left_anti")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), **options)
+    others = groups.where("doc_id <> component_id").select(
+        F.col("doc_id.doc_id").alias("__doc_id"), F.col("doc_id.text_hash").alias("__text_hash")).distinct()
+    return docs.join(stored(others, "duplicates"), F.col("doc_id").eqNullSafe(F.col("__doc_id"))
+                     & (F.xxhash64("text") == F.col("__text_hash")), "left_anti")

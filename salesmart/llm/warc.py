@@ -139,8 +139,8 @@ def with_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> D
     first = stored(keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("page_id").alias("pages"))
                    .where("pages > 1").drop("pages"), "digests")
     again = stored(keys.join(first, "digest").where("page_id <> refers_to")
-                   .select(F.col("page_id").alias("again"), "refers_to").distinct(), "digests")
-    return rows.join(again, F.col("page_id") == F.col("again"), "left").drop("again")
+                   .select(F.col("page_id").alias("again"), F.col("digest").alias("known"), "refers_to").distinct(), "digests")
+    return rows.join(again, (F.col("page_id") == F.col("again")) & (F.col("digest") == F.col("known")), "left").drop("again", "known")
 
 
 def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
@@ -213,21 +213,21 @@ def archive_pages(pages: DataFrame, folder: str | None = None, package_bytes: in
     Returns page_id, payload_bytes, payload_digest, record_type and refers_to.
     Size and digest are those of the payload as it was read; a revisit has
     those of the record that it refers to. A null html is an empty payload.
-    Rows that repeat a page are written each. Without ``folder``, a new one
+    Rows that repeat a page_id are written each, with their own payloads. Without ``folder``, a new one
     under the session's shared folder is used.
     """
     paths = write_packages(pages, folder or _uri(new_run_folder(pages.sparkSession, "packages")), package_bytes)
     read = stored(read_packages(paths).select(
-        "page_id", "record_type", "refers_to", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        "page_id", "record_type", "refers_to", "digest", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest")), "records")
     responses = read.where("record_type = 'response'")
     revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     referred = responses.select(F.col("page_id").alias("response"), "payload_bytes", "payload_digest").distinct()
-    referred = stored(referred.join(revisits.select(F.col("refers_to").alias("response")).distinct(), "response"),
-                      "records")
+    referred = stored(referred.join(revisits.select(F.col("refers_to").alias("response"), F.col("digest").alias(
+        "payload_digest")).distinct(), ["response", "payload_digest"]), "records")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.select(columns).unionByName(
-        revisits.join(referred, F.col("refers_to") == F.col("response")).select(columns))
+        revisits.join(referred, (F.col("refers_to") == F.col("response")) & (F.col("digest") == F.col("payload_digest"))).select(columns))
 
 
 def _uri(path: str) -> str:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from salesmart.llm import bpe, decontaminate, licenses, quality, secrets, sharding, simhash, toxicity
+from salesmart.llm import bpe, decontaminate, licenses, quality, secrets, sharding, simhash, toxicity, warc
 from salesmart.llm.queries import RANKS_FILE
 from salesmart.session import new_run_folder
 
@@ -60,3 +62,49 @@ def test_stages_keep_all_columns(stage, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert {tuple(row) for row in kept.collect()} <= {tuple(row) for row in odd_docs.collect()}
     assert stage(no_docs).count() == 0
+
+
+def test_addresses_and_paths_are_no_secrets(make_docs):
+    # The first six are made up or well-known addresses, the last a made-up key.
+    texts = ["https://en.wikipedia.org/wiki/2008_Summer_Olympics_medal_table", "blog.example.org/2019/03/07/My-Trip-To-Rome-And-Back",
+             "/usr/local/lib/Python313/site-packages/MyModule2/tests", "https://cdn.example.org/a8Kx02LmQ9zTr4Vw1Yp7Bn3D/x.png",
+             "DE_Annual_Report_2021_Final_Version_03", "see www.example.org/p/Q7rT2mZk9LxW4vB8nC1sD5fG",
+             "use a8Kx02LmQ9zTr4Vw1Yp7Bn3D here"]
+    kept = [row["text"] for row in secrets.without_live_secrets(make_docs(texts)).orderBy("doc_id").collect()]
+    assert kept == [*texts[:-1], "use [secret] here"]
+
+
+def test_many_secrets_take_time_in_proportion(make_docs):
+    def seconds(count):
+        docs = make_docs([" ".join(f"{i:016x}" for i in range(count))])
+        began = time.time()
+        assert [len(row["spans"]) for row in secrets.find_secrets(docs).collect()] == [count]
+        return time.time() - began
+
+    seconds(1000)
+    assert seconds(32_000) < 5 * seconds(8_000) + 2
+
+
+def test_an_id_on_two_texts_removes_neither_for_the_other(spark):
+    first, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(1, first), (7, first), (7, other), (None, first), (None, "alone " * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in simhash.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[4]], key=str)
+
+
+def test_a_page_id_on_two_pages_keeps_both_payloads(spark):
+    # Made-up pages: the first is repeated under another id, which also has a page of its own.
+    a, b = "<p>" + "a" * 200, "<p>" + "b" * 200
+    pages = spark.createDataFrame([(1, "u", a), (5, "u", a), (5, "u", b), (6, "u", b), (1, "u", b)], "page_id long, url string, html string")
+    digest = {text: hashlib.sha256(text.encode()).hexdigest() for text in (a, b)}
+    rows = sorted((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in warc.archive_pages(pages).collect())
+    assert rows == sorted([(1, digest[a], "response", None), (5, digest[a], "revisit", 1), (5, digest[b], "revisit", 1),
+                           (6, digest[b], "revisit", 1), (1, digest[b], "response", None)])
+
+
+def test_tiny_benchmark_items_remove_nothing(spark, make_docs):
+    docs = make_docs(["yes we can go there today", "the long item " + " ".join(f"word{i}" for i in range(12))])
+    items = spark.createDataFrame([(1, "Yes."), (2, " ".join(f"word{i}" for i in range(12)))], "item_id long, text string")
+    assert [row["doc_id"] for row in decontaminate.without_leaks(docs, items).collect()] == [0]
+    assert {row["item_id"] for row in decontaminate.benchmark_leaks(docs, items).collect()} == {1, 2}
