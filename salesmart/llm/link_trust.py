@@ -80,9 +80,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, precision: float) -> DataFrame
     out = stored(both.groupBy("kind", "host").agg(F.sum("links").alias("all_links")), "edges")
     edges = stored(both.join(out, ["kind", "host"]).select(
         "kind", "host", "to", (DAMPING * F.col("links") / F.col("all_links")).alias("share")), "edges")
-    total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))  # two rows
-    start = stored(seeds.join(F.broadcast(total), "kind").select(
-        "kind", "host", (F.col("weight") / F.col("total")).alias("rank")), "ranks")
+    # One total for both kinds: a blocked seed weighs as much as a trusted one, however many each side has.
+    total = seeds.agg(F.sum("weight")).first()[0] or 1.0
+    start = stored(seeds.select("kind", "host", (F.col("weight") / total).alias("rank")), "ranks")
     ranks = start
     while True:
         moved = edges.join(ranks, ["kind", "host"]).select(

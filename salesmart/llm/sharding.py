@@ -16,6 +16,7 @@ from salesmart.llm.common import stored
 
 ROW_BYTES = 16
 BUCKET_BYTES = 32 << 20
+MOST_TASKS = 100_000
 
 
 def shuffle_into_shards(docs: DataFrame, folder: str, shards: int = 40, bucket_bytes: int = BUCKET_BYTES,
@@ -25,15 +26,17 @@ def shuffle_into_shards(docs: DataFrame, folder: str, shards: int = 40, bucket_b
     Columns: document (all columns of the row), size (bytes of the text plus
     16), slot (the place in the shard, from 0 without gaps) and shard. Within
     a shard, files hold runs of slots in order. A null text has no bytes. Rows that repeat
-    are written as often as they come; those with equal doc_id fall into one
-    bucket, so ids should be all but unique. Other columns may have any name.
+    are written as often as they come; those with equal doc_id and text fall into
+    one bucket, so such rows should be few. Other columns may have any name.
     An empty table gives no files and no rows.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
     total, size_sum = docs.agg(F.count(F.lit(1)), F.sum(size)).first()
     buckets = max(1, -(-(size_sum or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets))
+    # A task for each bucket, as far as Spark can plan so many.
+    tasks = min(max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions"))), MOST_TASKS)
 
     # Where each bucket starts in the whole order: one row for every bucket_bytes of text.
     counts = docs.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
@@ -42,7 +45,7 @@ def shuffle_into_shards(docs: DataFrame, folder: str, shards: int = 40, bucket_b
 
     loaded = (
         docs.select(bucket.alias("bucket"), size.alias("size"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("document"))
-        .repartition("bucket").groupBy("bucket")
+        .repartition(tasks, "bucket").groupBy("bucket")
         .agg(F.shuffle(F.collect_list(F.struct("size", "document")), F.lit(seed)).alias("rows"))
     )
     place = F.col("start") + F.col("position")

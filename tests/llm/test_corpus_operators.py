@@ -185,6 +185,16 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert link_trust.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_one_bad_link_does_not_outweigh_many_trusted_ones(spark):
+    links = "".join(f'<a href="http://t{i}.example/">' for i in range(60)) + '<a href="http://bad.example/">'
+    pages = spark.createDataFrame(
+        [(i, f"http://t{i}.example/", '<a href="http://site.example/">') for i in range(60)]
+        + [(90, "http://site.example/", links), (91, "http://bad.example/", "")], "page_id long, url string, html string")
+    rules = [("allow", f"t{i}.example/") for i in range(60)] + [("block", "bad.example/")]
+    found = {row["page_id"]: row["verdict"] for row in link_trust.judge_urls(pages, rules, precision=0.01).collect()}
+    assert found[90] == "allow" and found[91] == "block"
+
+
 def test_distrust_reaches_hosts_many_links_away(spark):
     pages = spark.createDataFrame(
         [(i, f"http://h{i}.example/", f'<a href="http://h{i - 1}.example/">') for i in range(1, 13)]
