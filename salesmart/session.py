@@ -20,7 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # The daily mart has a folder a day; the driver lists some years of them faster than a job does.
+    # A mart's version lists a folder for each month; the driver reads their file lists faster than a job does.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
