@@ -9,25 +9,29 @@ exactly when each pair of neighbours, encoded alone, gives that pair again.
 So a join is finished once the window's outer tokens fit their neighbours.
 
 Joining is associative, so matches of any length take near-linear time, and
-short halves, which most words share, come from a bounded cache.
+short halves, which most words share, come from a bounded cache. Decoding goes
+up such a tree too, where joining is plain concatenation.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.wordscan import slices
+
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CACHE_ENTRIES = 250_000
 _CACHED_BYTES = 24
+_LEAF_TOKENS = 256  # so few tokens are decoded at once
 _NEVER = 1 << 62  # the rank of a pair that no token joins
 
 
@@ -87,9 +91,12 @@ class ByteBPE:
             i = i if left_stays else min(2 * i, len(left))
             j = j if right_stays else min(2 * j, len(right))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes of a sequence of token ids."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: Sequence[int]) -> bytes:
+        """The bytes of a sequence of token ids: both halves are decoded and then concatenated."""
+        if len(ids) <= _LEAF_TOKENS:
+            return b"".join(map(self.tokens.__getitem__, ids))
+        middle = len(ids) // 2
+        return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
     def _fits(self, a: int, b: int) -> bool:
         return self._pair(a, b) == (a, b)
@@ -160,17 +167,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, with_decoded: bool = False) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteBPE(read_ranks(content))  # one a task, so its caches end with it
         for batch in batches:
-            for part in slices(batch):
-                ids = [tokenizer.encode(text or "") for text in part.column("text").to_pylist()]
+            for part, texts in slices(batch):
+                ids = [tokenizer.encode(text or "") for text in texts.to_pylist()]
                 columns = [part.column("doc_id"), pa.array(ids, fields[0].type)]
                 if with_decoded:
                     columns.append(pa.array(map(tokenizer.decode, ids), pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *(f.name for f in fields)])
 
     return docs.select("doc_id", F.col("text")).mapInArrow(encode, schema)
-
-
-def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """A batch in pieces, so that what is made from long texts stays small."""
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)

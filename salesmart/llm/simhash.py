@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.bpe import slices
 from salesmart.llm.common import stored
+from salesmart.llm.wordscan import slices
 
 BITS = 64
 HAMMING_BITS = 15
@@ -55,8 +55,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                values = [fingerprint(text.as_py(), shingle_words) for text in part.column("text")]
+            for part, texts in slices(batch):
+                values = [fingerprint(text.as_py(), shingle_words) for text in texts]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
 
@@ -158,14 +158,17 @@ def _links(keys: np.ndarray, values: np.ndarray, max_bits: int) -> tuple[np.ndar
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
-def links(distinct: DataFrame, max_bits: int, blocks: int = 6, take: int = 2,
+def links(distinct: DataFrame, max_bits: int, blocks: int = 3, take: int = 1,
           anchor_rows: int = 200_000) -> DataFrame:
     """Pairs of fingerprints (a < b) within ``max_bits`` bits, enough to connect every group.
 
-    More blocks, of which more are taken, make more copies of a fingerprint
-    but finer anchors: 6 and 2 suit up to about a billion different
-    fingerprints, 7 and 3 more. An anchor with more than ``anchor_rows`` rows
-    is dealt out in parts, each pair of parts to a task of its own.
+    With three blocks and four bits, a linked pair may still differ by a bit
+    in its best view, and the anchors bring it together. For billions of
+    different fingerprints take finer views, such as 7 blocks with 3 taken:
+    more anchors with fewer rows each, at which a linked pair agrees wholly in
+    some view. The links are complete either way. An anchor with more than
+    ``anchor_rows`` rows is dealt out in parts, each pair of parts to a task
+    of its own.
     """
     members = at_anchors(distinct, max_bits, blocks, take)
     # At most one row for each anchor_rows rows: small by construction.
@@ -232,8 +235,8 @@ def components(edges: DataFrame) -> DataFrame:
         before = after
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, blocks: int = 6,
-                    take: int = 2, anchor_rows: int = 200_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, blocks: int = 3,
+                    take: int = 1, anchor_rows: int = 200_000) -> DataFrame:
     """Group the documents whose fingerprints a chain of links of ``max_bits`` bits connects.
 
     Returns doc_id, fingerprint (bigint) and component_id, the smallest doc_id

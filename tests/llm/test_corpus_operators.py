@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import struct
 import zipfile
 
 import numpy as np
+import xxhash
 
 from salesmart.llm import link_trust, sharding, simhash, toxicity, warc
 from salesmart.session import new_run_folder
@@ -49,12 +51,33 @@ def test_anchors_meet_all_near_fingerprints(spark):
             values.add(value)
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     want = near_groups(sorted(values), 4)
-    for options in ({}, {"blocks": 3, "take": 1}, {"anchor_rows": 3}):
+    for options in ({}, {"blocks": 6, "take": 2}, {"anchor_rows": 3}):
         member = {row["node"]: row["component"] for row in simhash.components(simhash.links(frame, 4, **options)).collect()}
         got = {frozenset(v for v in values if member.get(v, v) == k) for k in {member.get(v, v) for v in values}}
         assert got == want
 
 
+def test_anchors_find_links_that_agree_on_no_view():
+    positions, threshold = simhash.views(4, 3, 1)
+    assert threshold == 1
+    a = 0x0123456789ABCDEF
+    b = a ^ (1 << positions[0][2]) ^ (1 << positions[1][17]) ^ (1 << positions[2][9])  # a bit in every view
+    pair = np.array([a, b], np.uint64)
+    rows, found = simhash.anchors(pair, positions[0], simhash.RADIUS + threshold)
+    assert set(found[rows == 0]) & set(found[rows == 1])
+
+
+def test_fingerprint_is_the_majority_of_shingle_hashes():
+    def plain(text, n):
+        words = [w for w in re.split("[\t-\r ]+", text.translate({c: c + 32 for c in range(65, 91)})) if w]
+        runs = [" ".join(words[i:i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run.encode(), 42) for run in runs]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    for text in ["", " \n", "One", "One TWO three", "ÄRGER Über a b\u00a0c d\x0be f", "a b c d e " * 40, "x\x1cy z w v"]:
+        assert simhash.fingerprint(text, 4) % (1 << 64) == plain(text, 4), text
+
+
 def test_dense_groups_are_connected_without_all_pairs():
     random = np.random.default_rng(6)
     near = np.uint64(77) ^ (np.uint64(1) << random.integers(0, 64, 300).astype(np.uint64))
