@@ -33,6 +33,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: What is compared within a group, and the least distance that counts as a gap, so that groups of
 #: nearly equal texts don't lose those that differ by a stray symbol or a phrase said twice.
 RATIOS = {"word_length": 0.5, "symbols": 0.05, "repeats": 0.05, "dup_lines": 0.05}
+#: The sketches' size: exact up to so many rows a group, beyond them within about 0.2 % of the ranks.
+#: Sketches thin out at random, so a coarse one would turn verdicts from run to run.
+SKETCH_SIZE = 2000
 TAIL = (0.75, 0.8, 0.85, 0.9, 0.925, 0.95, 0.97, 0.98, 0.99)  # the lower tail mirrors it
 
 
@@ -109,8 +112,9 @@ def thresholds(rows: DataFrame, least_rows: int, spread: float) -> DataFrame:
     """lang, source and, for each ratio, the range in which a document of that group passes."""
     sketches = stored(rows.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("rows"),
-        *(F.kll_sketch_agg_double(value).alias(name) for name, value in ratios().items())), "sketches")
-    merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in RATIOS))
+        *(F.kll_sketch_agg_double(value, SKETCH_SIZE).alias(name) for name, value in ratios().items())), "sketches")
+    merged = sketches.groupBy("lang").agg(
+        *(F.kll_merge_agg_double(name, SKETCH_SIZE).alias(f"all_{name}") for name in RATIOS))
     merged = merged.withColumnRenamed("lang", "of_lang")
     groups = sketches.join(merged, F.col("lang").eqNullSafe(F.col("of_lang")))
     limits = []
