@@ -1,13 +1,13 @@
 """Order lines: joins to orders and products, and per-product totals.
 
-Plan shape. Orders are deduplicated first (narrow rows, combined map-side),
-then lines join them on SalesOrderID, and one repeat removal keyed on
-(SalesOrderID, SalesOrderDetailID) after the join removes repeated lines;
-the join's hash partitioning on SalesOrderID already satisfies it, so it
-adds no shuffle. ProductID is skewed (one product
-can hold a large share of all lines), so totals are aggregated per product
-and period first - partial aggregation collapses a hot product within each
-task - and the product name is attached to the aggregated rows afterwards.
+Plan shape. Orders are deduplicated first (narrow rows), then lines join them
+on SalesOrderID, and one repeat removal keyed on (SalesOrderID,
+SalesOrderDetailID) after the join removes repeated lines; the join's hash
+partitioning on SalesOrderID already satisfies it, so it adds no shuffle.
+ProductID is skewed (one product can hold a large share of all lines), so
+totals are aggregated per product and period first - partial aggregation
+collapses a hot product within each task - and the product name is attached to
+the aggregated rows afterwards.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.orders import order_date_key
 from salesmart.operators.orders import in_period
+from salesmart.operators.sizing import dealt_by
 
 LINE_COLUMNS = ["SalesOrderDetailID", "SalesOrderID", "ProductID", "OrderQty", "LineTotal"]
 
@@ -43,8 +44,8 @@ def join_order_lines(headers: DataFrame, details: DataFrame, start=None, end=Non
     ``broadcast_orders_below`` is given (one-period jobs), the filtered
     orders are broadcast if a count proves them that small, so the large line
     table is not shuffled for the join, and the lines are limited to the
-    orders' id range in the scan; otherwise Spark plans a shuffle join (and
-    adaptive execution may still broadcast at run time).
+    orders' id range in the scan; otherwise both sides are shuffled, to as many
+    tasks as their counted rows need.
     """
     orders = headers.select(F.col("SalesOrderID").cast("bigint"), "OrderDate")
     if start is not None or end is not None:
@@ -60,12 +61,14 @@ def join_order_lines(headers: DataFrame, details: DataFrame, start=None, end=Non
             lines = lines.where(F.lit(False))
         else:
             lines = lines.where(F.col("SalesOrderID").between(stats["lo"], stats["hi"]))
-    # Orders are deduplicated before the join (a map-side combine on narrow
-    # rows, already partitioned for the join), so copies of an order and
-    # copies of its lines never multiply each other.
-    orders = orders.dropDuplicates(["SalesOrderID"])
+    # Orders are deduplicated before the join (on narrow rows, already
+    # partitioned for the join), so copies of an order and copies of its lines
+    # never multiply each other.
     if broadcast_orders_below is not None and stats["n"] <= broadcast_orders_below:
-        orders = F.broadcast(orders)
+        orders = F.broadcast(orders.dropDuplicates(["SalesOrderID"]))
+    else:
+        lines, orders = dealt_by("SalesOrderID", lines, orders)
+        orders = orders.dropDuplicates(["SalesOrderID"])
     joined = lines.join(orders, "SalesOrderID", "inner")
     return joined.dropDuplicates(["SalesOrderID", "SalesOrderDetailID"]).select(
         "SalesOrderDetailID", "SalesOrderID", "OrderDate", "ProductID", "OrderQty", "LineTotal"

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions import messages as msg
+from salesmart.operators import sizing
 from salesmart.operators.ids import assign_ids, unique_ids
+from salesmart.operators.lines import join_order_lines
 from salesmart.operators.quality import (
     DataQualityError,
     check_before_load,
@@ -147,3 +149,22 @@ def test_error_text_of_an_own_error():
     text = exception_text(DataQualityError("load refused: x has 1 null value(s)"), "p")
     assert text == ("Error Number: 50000. Error Severity: 16. Error State: 1. Error Procedure: p. "
                     "Error Line: . Error Message: load refused: x has 1 null value(s).")
+
+
+def orders_with_lines(spark, orders=2000, each=3):
+    """Orders and their lines, with ids in a row."""
+    headers = spark.range(orders).select(F.col("id").alias("SalesOrderID"), F.lit("2013-03-01").cast("timestamp_ntz").alias("OrderDate"))
+    details = spark.range(orders * each).select(
+        F.col("id").alias("SalesOrderDetailID"), (F.col("id") % orders).alias("SalesOrderID"), F.lit(1).alias("ProductID"),
+        F.lit(1).alias("OrderQty"), F.lit(1).alias("LineTotal"))
+    return headers, details
+
+
+def rows_by_task(df):
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_joined_lines_are_dealt_out_by_number(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    sizes = rows_by_task(join_order_lines(*orders_with_lines(spark)))
+    assert sum(sizes) == 6000 and max(sizes) <= 400
