@@ -15,6 +15,7 @@ from salesmart.operators.orders import (
     revenue_by_day,
     to_date_value,
 )
+from salesmart.operators.sizing import dealt_by
 from salesmart.operators.spine import date_spine
 from salesmart.plans.calendar import CALENDAR_END, CALENDAR_START
 from salesmart.session import checkpointed
@@ -146,9 +147,10 @@ def orphan_order_lines(headers: DataFrame, details: DataFrame, products: DataFra
     ProductID; adaptive execution broadcasts a small product list and splits
     a hot product's partition otherwise.
     """
-    order_ids = headers.select(F.col("SalesOrderID").cast("bigint")).distinct().withColumn("_order", F.lit(True))
     product_ids = products.select(F.col("ProductID").cast("bigint")).withColumn("_product", F.lit(True))
-    lines = line_rows(details).select("SalesOrderDetailID", "SalesOrderID", "ProductID")
+    lines, order_ids = dealt_by("SalesOrderID", line_rows(details).select("SalesOrderDetailID", "SalesOrderID", "ProductID"),
+                                headers.select(F.col("SalesOrderID").cast("bigint")))
+    order_ids = order_ids.distinct().withColumn("_order", F.lit(True))
     with_order = lines.join(order_ids, "SalesOrderID", "left").dropDuplicates(
         ["SalesOrderID", "SalesOrderDetailID"])
     flagged = with_order.join(product_ids, "ProductID", "left").select(

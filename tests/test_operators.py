@@ -20,6 +20,7 @@ from salesmart.operators.quality import (
 )
 from salesmart.plans.audit import etl_run_summary
 from salesmart.plans.replay import run_date_map
+from salesmart.plans.reports import orphan_order_lines
 from salesmart import schemas
 
 
@@ -168,3 +169,11 @@ def test_joined_lines_are_dealt_out_by_number(spark, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_ROWS", 200)
     sizes = rows_by_task(join_order_lines(*orders_with_lines(spark)))
     assert sum(sizes) == 6000 and max(sizes) <= 400
+
+
+def test_orphan_lines_are_dealt_out_by_number(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    headers, details = orders_with_lines(spark)
+    products = spark.createDataFrame([(2, "other")], "ProductID long, Name string")
+    sizes = rows_by_task(orphan_order_lines(headers, details, F.broadcast(products)))
+    assert sum(sizes) == 6000 and max(sizes) <= 400
