@@ -12,13 +12,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the cluster's shared folder and read it back.
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` once to the cluster's shared folder, with the writer's ``options``, and read it back.
 
     What follows then reads finished files: it survives lost executors,
     never computes ``df`` twice, and adaptive execution can split a hot key
     of a join whose input would otherwise come straight from an aggregation.
     """
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,8 +28,12 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import stored
 from salesmart.llm.wordscan import slices
+from salesmart.operators.sizing import tasks_for
 
-BLOCK_BYTES = 4_000_000  # of text; a block's arrays take up to a hundred times as much
+BLOCK_BYTES = 1_000_000  # of text; a block's arrays take up to a hundred times as much
+TASK_BLOCKS = 16  # a task that scores blocks holds all of its own at once
+#: Readers hold a row group at a time, so it ends after a few blocks.
+SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 #: How byte-level vocabularies part texts before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -93,7 +97,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     known = tokenizers(*files)
     size_a, size_b = len(known.a_bytes), len(known.b_bytes)
     blocks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _blocks(batches, tokenizers(*files)), _BLOCK), "token-blocks")
+        lambda batches: _blocks(batches, tokenizers(*files)), _BLOCK), "token-blocks", **SMALL_GROUPS)
     times = lambda ids, docs_: blocks.select(F.explode(F.arrays_zip(F.col(ids).alias("id"), F.col(docs_).alias("docs"))).alias("x")).groupBy(
         F.col("x.id").alias("id")).agg(F.sum("x.docs").alias("docs"))
     pairs = stored(times("pairs", "pair_docs"), "token-pairs")
@@ -105,8 +109,9 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         best[row["token"]] = row["docs"]
     best = np.maximum(best, same)
     asked = blocks.select("block", F.posexplode("pairs").alias("place", "id"))
-    answers = asked.join(pairs, "id").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "docs"))).alias("found"))
-    return blocks.drop("tokens", "token_docs", "pair_docs").join(
+    tasks = tasks_for(blocks.count(), TASK_BLOCKS, docs.sparkSession)
+    answers = asked.join(pairs, "id").repartition(tasks, "block").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "docs"))).alias("found"))
+    return blocks.drop("tokens", "token_docs", "pair_docs").repartition(tasks, "block").join(
         answers.select("block", F.col("found.docs").alias("docs")), "block", "left").mapInArrow(
         lambda batches: _scores(batches, same, best, size_b), _RESULT)
 

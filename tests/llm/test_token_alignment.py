@@ -8,8 +8,10 @@ import random
 from collections import Counter, defaultdict
 
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from salesmart.llm import token_alignment
 from salesmart.llm.token_alignment import align_tokens, tokenizers
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
@@ -63,3 +65,10 @@ def test_odd_rows(odd_docs, no_docs):
     ids = Counter(row["doc_id"] for row in odd_docs.select("doc_id").collect())
     assert Counter(row["doc_id"] for row in align_tokens(odd_docs, *files()).collect()) == ids
     assert align_tokens(no_docs, *files()).count() == 0
+
+
+def test_blocks_are_scored_a_few_to_a_task(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "TASK_BLOCKS", 1)
+    docs = spark.range(0, 48, 1, 24).select(F.col("id").alias("doc_id"), F.lit("a short text").alias("text"))
+    tasks = align_tokens(docs, *files()).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in tasks) == 48 and len(tasks) > 8
