@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import stored
 from salesmart.llm.wordscan import slices
+from salesmart.operators.sizing import broadcast_if_small
 
 BITS = 64
 HAMMING_BITS = 15
@@ -268,5 +269,6 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), **options)
     others = groups.where("doc_id <> component_id").select(
         F.col("doc_id.doc_id").alias("__doc_id"), F.col("doc_id.text_hash").alias("__text_hash")).distinct()
-    return docs.join(stored(others, "duplicates"), F.col("doc_id").eqNullSafe(F.col("__doc_id"))
+    # Where the removed rows' keys are few enough to broadcast, no text is shuffled.
+    return docs.join(broadcast_if_small(stored(others, "duplicates")), F.col("doc_id").eqNullSafe(F.col("__doc_id"))
                      & (F.xxhash64("text") == F.col("__text_hash")), "left_anti")
