@@ -70,8 +70,10 @@ def add_arrivals(orders: DataFrame, lines: DataFrame, stores: str) -> list[tuple
     try:
         matched = placed.where(F.col("Month").isNotNull()).select(*MONTH_LINES.names)
         _add(matched, f"{stores}/lines", ["Year", "Month"])
+        months = [(row["Year"], row["Month"]) for row in matched.select("Year", "Month").distinct().collect()]
+        # Last: a write to a store drops the cached rows that were made from it.
         _add(placed.where(F.col("Month").isNull()).select(*PENDING.names, _block()), f"{stores}/waiting", ["Block"])
-        return [(row["Year"], row["Month"]) for row in matched.select("Year", "Month").distinct().collect()]
+        return months
     finally:
         placed.unpersist()
 

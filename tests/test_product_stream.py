@@ -12,7 +12,7 @@ from salesmart import schemas
 from salesmart.operators.lines import lines_by_month, product_totals
 from salesmart.sinks.tables import read_or_empty
 from salesmart.streaming import product_revenue_stream
-from salesmart.streaming.product_stream import update_months
+from salesmart.streaming.product_stream import add_arrivals, update_months
 
 import fixtures
 from compare import rows_of
@@ -63,6 +63,22 @@ def test_a_batch_that_runs_again_changes_nothing(spark, root):
     assert mart(spark, f"{root}/mart") == at_once(spark, headers, details)
 
 
+def test_lines_are_matched_once(spark, root):
+    """Also when lines of both batches wait: each line is read for its block of ids and for its match, no more."""
+    headers, details, reads = fixtures.headers(spark), fixtures.details(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    add_arrivals(headers.where("SalesOrderID = 2"), details.where("SalesOrderDetailID < 104"), f"{root}/stores")
+    lines = details.where("SalesOrderDetailID >= 104")
+    months = add_arrivals(headers.where("SalesOrderID = 1"), lines.mapInArrow(counted, lines.schema), f"{root}/stores")
+    assert months == [(2012, 2)]
+    assert reads.value == 2 * lines.count()
+
+
 def test_odd_rows(spark, root):
     """An order without a date, rows without an order id, null amounts and an unknown product."""
     headers = spark.createDataFrame([(1, None), (2, dt.datetime(2013, 5, 1)), (None, dt.datetime(2013, 5, 2))],
