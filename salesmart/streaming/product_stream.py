@@ -59,10 +59,18 @@ def add_arrivals(orders: DataFrame, lines: DataFrame, stores: str) -> list[tuple
 
     Orders without a date, and rows without an order id, count in no month.
     """
+    # Kept, for three steps use the dated orders; without it each would read the batch's files again.
     dated = orders.where(F.col("SalesOrderID").isNotNull() & F.col("OrderDate").isNotNull()).select(
         F.col("SalesOrderID").cast("bigint"), F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month")
-    ).dropDuplicates(["SalesOrderID"])
-    lines = line_rows(lines.where(F.col("SalesOrderID").isNotNull()))
+    ).dropDuplicates(["SalesOrderID"]).persist()
+    try:
+        return _match(dated, line_rows(lines.where(F.col("SalesOrderID").isNotNull())), stores)
+    finally:
+        dated.unpersist()
+
+
+def _match(dated: DataFrame, lines: DataFrame, stores: str) -> list[tuple[int, int]]:
+    """Store the orders, and the lines by month or as waiting; returns the months that gained lines."""
     _add(dated.withColumn("Block", _block()), f"{stores}/orders", ["Block"])
     known = _in_blocks_of(lines, f"{stores}/orders", ORDER_MONTHS).dropDuplicates(["SalesOrderID"])
     waited = _in_blocks_of(dated, f"{stores}/waiting", PENDING)

@@ -63,20 +63,25 @@ def test_a_batch_that_runs_again_changes_nothing(spark, root):
     assert mart(spark, f"{root}/mart") == at_once(spark, headers, details)
 
 
-def test_lines_are_matched_once(spark, root):
-    """Also when lines of both batches wait: each line is read for its block of ids and for its match, no more."""
-    headers, details, reads = fixtures.headers(spark), fixtures.details(spark), spark.sparkContext.accumulator(0)
+def test_arrivals_are_read_no_more_than_needed(spark, root):
+    """Orders once, and lines for their blocks of ids and for their matches, also when lines of both batches wait."""
+    headers, details = fixtures.headers(spark), fixtures.details(spark)
 
-    def counted(batches):
-        for batch in batches:
-            reads.add(batch.num_rows)
-            yield batch
+    def counted(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), reads
 
     add_arrivals(headers.where("SalesOrderID = 2"), details.where("SalesOrderDetailID < 104"), f"{root}/stores")
-    lines = details.where("SalesOrderDetailID >= 104")
-    months = add_arrivals(headers.where("SalesOrderID = 1"), lines.mapInArrow(counted, lines.schema), f"{root}/stores")
-    assert months == [(2012, 2)]
-    assert reads.value == 2 * lines.count()
+    orders, order_reads = counted(headers.where("SalesOrderID = 1"))
+    lines, line_reads = counted(details.where("SalesOrderDetailID >= 104"))
+    assert add_arrivals(orders, lines, f"{root}/stores") == [(2012, 2)]
+    assert (order_reads.value, line_reads.value) == (1, 2 * 5)
 
 
 def test_odd_rows(spark, root):
