sales_cube: count customers without copying them per subtotal

Symptom: The cube spilled 1,222 MB to disk over 8 million orders (332 MB of headers).
Evidence: Every customer's monthly sums were copied into all 12 groupings, 87 million rows, and hashed; they hardly collapse, so the hash tables outgrew their tasks.
Fix: Deal the sums out by customer, about 250,000 orders to a task, and mark the first row of a customer in each group. The marks add up like orders, so only the sums of the finest groups are copied for the subtotals.
Effect: at 1 GB of input CPU 596 -> 316 s, shuffle 1.84 -> 0.63 GB, spill 1.17 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 755 -> 336 MB; at 6 GB of input CPU 2770 -> 846 s, shuffle 11.12 -> 3.90 GB, spill 7.97 -> 0.00 GB, read 1.27 -> 1.28 GB, longest task 108 -> 12 s, peak JVM execution memory of a task 1611 -> 671 MB; with hot keys, at 1 GB of input CPU 527 -> 261 s, shuffle 1.60 -> 0.57 GB, spill 0.97 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 27 -> 5 s, peak JVM execution memory of a task 755 -> 319 MB.

@@ -15,7 +15,7 @@ from salesmart.operators.orders import (
     revenue_by_day,
     to_date_value,
 )
-from salesmart.operators.sizing import dealt_by
+from salesmart.operators.sizing import TASK_ROWS, dealt_by, tasks_for
 from salesmart.operators.spine import date_spine
 from salesmart.plans.calendar import CALENDAR_END, CALENDAR_START
 from salesmart.session import checkpointed
@@ -343,23 +343,39 @@ def sales_cube(headers: DataFrame) -> DataFrame:
 
     PeriodLevel is month, year or all; ByTerritory and ByChannel tell a
     subtotal from a group of orders without a value. Orders are first summed
-    per customer and month, and a customer is counted by a second grouping, so
-    neither the orders nor long customer lists are copied once per subtotal.
+    per customer and finest group. In every group, a customer is counted at
+    the first of its rows there, so customers add up as orders do, and only
+    the few finest groups are copied once per subtotal.
     """
     orders = distinct_orders(headers.where(F.col("OrderDate").isNotNull()).select(
         "SalesOrderID", F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month"), "TerritoryID",
         "OnlineOrderFlag", "CustomerID", total_due(F.col("SubTotal"), F.col("TaxAmt"), F.col("Freight")).alias("TotalDue")))
-    keys = ["Year", "Month", "TerritoryID", "OnlineOrderFlag"]
-    base = orders.groupBy(*keys, "CustomerID").agg(F.count(F.lit(1)).alias("Orders"), F.sum("TotalDue").alias("Revenue"))
-    levels = {"month": ["Year", "Month"], "year": ["Year"], "all": []}
-    sets = [[F.col(c) for c in [*period, *territory, *channel, "CustomerID"]]
-            for period in levels.values() for territory in ([], ["TerritoryID"]) for channel in ([], ["OnlineOrderFlag"])]
-    level = F.when(F.grouping("Year") == 1, "all").when(F.grouping("Month") == 1, "year").otherwise("month")
-    per_customer = base.groupingSets(sets, *keys, "CustomerID").agg(
-        level.alias("PeriodLevel"), (F.grouping("TerritoryID") == 0).alias("ByTerritory"),
-        (F.grouping("OnlineOrderFlag") == 0).alias("ByChannel"), F.sum("Orders").alias("Orders"),
-        F.sum("Revenue").alias("Revenue"))
-    return per_customer.groupBy("PeriodLevel", "ByTerritory", "ByChannel", *keys).agg(
-        F.sum("Orders").alias("Orders"), F.count("CustomerID").alias("Customers"), F.sum("Revenue").alias("Revenue")).select(
+    year, month, territory, channel = keys = ["Year", "Month", "TerritoryID", "OnlineOrderFlag"]
+    rows = orders.groupBy(*keys, "CustomerID").agg(F.count(F.lit(1)).alias("Orders"), F.sum("TotalDue").alias("Revenue"))
+    rows = rows.repartition(tasks_for(headers.count(), TASK_ROWS, headers.sparkSession), "CustomerID")
+    # Sorting a customer's rows brings those together that are equal in the first columns: four sorts serve all groupings.
+    sorts = [((year, month, territory, channel), range(5)), ((territory, year, channel, month), range(1, 4)),
+             ((channel, year, month, territory), range(1, 4)), ((territory, channel, year, month), [2])]
+    first_in = {}
+    for order, lengths in sorts:
+        before = Window.partitionBy("CustomerID").orderBy(*order)
+        firsts = {}
+        for group in (order[:length] for length in lengths):
+            values = F.struct(F.lit(True), *group)
+            first_in[frozenset(group)] = name = "_".join(["First", *group])
+            firsts[name] = F.col("CustomerID").isNotNull() & ~F.lag(values).over(before).eqNullSafe(values)
+        rows = rows.withColumns(firsts)
+    finest = rows.groupBy(*keys).agg(F.sum("Orders").alias("Orders"), F.sum("Revenue").alias("Revenue"),
+                                     *[F.count_if(name).alias(name) for name in first_in.values()])
+    groupings = [[*period, *by_territory, *by_channel] for period in ([year, month], [year], [])
+                 for by_territory in ([], [territory]) for by_channel in ([], [channel])]
+    # grouping_id has a binary digit for each key, 1 where the grouping leaves it out.
+    customers = [F.when(F.grouping_id() == int("".join("01"[key not in group] for key in keys), 2),
+                        F.sum(first_in[frozenset(group)])) for group in groupings]
+    level = F.when(F.grouping(year) == 1, "all").when(F.grouping(month) == 1, "year").otherwise("month")
+    return finest.groupingSets([[F.col(key) for key in group] for group in groupings], *keys).agg(
+        level.alias("PeriodLevel"), (F.grouping(territory) == 0).alias("ByTerritory"),
+        (F.grouping(channel) == 0).alias("ByChannel"), F.sum("Orders").alias("Orders"),
+        F.coalesce(*customers, F.lit(0)).alias("Customers"), F.sum("Revenue").alias("Revenue")).select(
         "PeriodLevel", "Year", "Month", "ByTerritory", "TerritoryID", "ByChannel", "OnlineOrderFlag",
         "Orders", "Customers", F.col("Revenue").cast("decimal(19,4)").alias("TotalRevenue"))

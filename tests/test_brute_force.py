@@ -8,6 +8,8 @@ microsecond of a day, lines of missing orders and unknown products.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -16,6 +18,7 @@ from hypothesis import strategies as st
 
 from salesmart.operators.lines import lines_by_month, product_totals
 from salesmart.operators.orders import revenue_by_day
+from salesmart.plans.reports import sales_cube
 
 DAY0 = dt.datetime(2012, 2, 27)
 TIMES = st.sampled_from([dt.timedelta(0), dt.timedelta(hours=12), dt.timedelta(days=1, microseconds=-1)])
@@ -84,3 +87,27 @@ def test_product_totals_match_brute_force(spark, orders, lines, repeats):
     got = {(r.Year, r.Month, r.ProductId, r.ProductName): (r.AmountOrdered, r.TotalRevenue)
            for r in product_totals(lines_by_month(h, d), p, ["Year", "Month"]).collect()}
     assert got == sums
+
+
+def test_sales_cube_counts_each_customer_once_a_group(spark):
+    """With missing customers, territories, channels, dates and amounts, copies, and no orders at all."""
+    draw = random.Random(5)
+    orders = [(i, draw.choice([None, *(dt.datetime(y, m, 3) for y in (2012, 2013) for m in (1, 2, 12))]),
+               draw.choice([None, 1, 2, 3, 4, 5]), draw.choice([None, 1, 2]), draw.choice([None, True, False]),
+               Decimal(i), draw.choice([None, Decimal(1)]), Decimal(2)) for i in range(120)]
+    headers = spark.createDataFrame(orders + orders[:30], "SalesOrderID bigint, OrderDate timestamp_ntz, CustomerID bigint, "
+                                    "TerritoryID int, OnlineOrderFlag boolean, SubTotal decimal(19,4), "
+                                    "TaxAmt decimal(19,4), Freight decimal(19,4)")
+    groups = {}
+    for _, day, customer, territory, channel, *amounts in orders:
+        for level, by_territory, by_channel in itertools.product(("month", "year", "all"), (True, False), (True, False)):
+            if day is not None:
+                key = (level, day.year if level != "all" else None, day.month if level == "month" else None,
+                       by_territory, territory if by_territory else None, by_channel, channel if by_channel else None)
+                count, customers, revenue = groups.get(key, (0, set(), Decimal(0)))
+                groups[key] = (count + 1, customers | ({customer} - {None}),
+                               revenue + (Decimal(0) if None in amounts else sum(amounts)))
+    expected = {(*key, count, len(customers), revenue) for key, (count, customers, revenue) in groups.items()}
+    found = [tuple(row) for row in sales_cube(headers).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+    assert sales_cube(headers.limit(0)).collect() == []

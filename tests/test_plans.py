@@ -37,3 +37,8 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = plan_of(runs.revenue_total(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<SalesOrderID:bigint,OrderDate:timestamp_ntz,SubTotal:decimal(19,4)," \
            "TaxAmt:decimal(19,4),Freight:decimal(19,4)>" in plan
+
+
+def test_cube_copies_no_customers_per_subtotal(spark, data_dir):
+    copied = [part for part in plan_of(runs.sales_cube(spark, f"{data_dir}/sf0.001")).split("\n\n") if ") Expand" in part]
+    assert copied and not any("CustomerID" in part for part in copied)
